@@ -1,0 +1,22 @@
+"""Join helpers: broadcast a side only when its size is checked."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Feed registries are small: one row per configured feed. A side with at most
+# this many rows is broadcast; anything larger is left to a shuffle join (and
+# to adaptive execution, which broadcasts by measured size at run time).
+MAX_BROADCAST_ROWS = 100_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Hint a broadcast of ``df`` only after counting that it is small.
+
+    The count runs one cheap job over a table that is small by nature (the
+    feed registry and what derives from it); it is the size check that makes
+    the broadcast safe when the registry grows.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
