@@ -10,7 +10,10 @@ closing ``]`` is literal.
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -78,3 +81,8 @@ def _glob_regex_udf(patterns: pd.Series) -> pd.Series:
 def glob_regex(pattern: Column) -> Column:
     """Column of anchored Java regexes for a column of glob patterns."""
     return _glob_regex_udf(pattern)
+
+
+# Ship these helpers with the UDFs themselves, so Python workers need not
+# have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
