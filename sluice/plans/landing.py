@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import landing as land
+from ..session import materialize
 from ..sources.tables import LoaderTables, read_tables
 from .params import listing_time
 
 
 def claimed_files(t: LoaderTables) -> DataFrame:
-    return land.assign_files_to_feeds(t.registry, t.dirs, t.entries)
+    """The manifest: every claimed file with its feed, computed once."""
+    return materialize(land.assign_files_to_feeds(t.registry, t.dirs, t.entries))
 
 
 def decided_files(t: LoaderTables) -> DataFrame:

@@ -52,3 +52,119 @@ def check_source_paths(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each active feed's landing directory is usable."""
     t = read_tables(spark, folder)
     return reg.check_source_paths(t.registry, t.dirs).select("config_id", "path", "path_status")
+
+
+# Registration of config deliveries ------------------------------------------------
+
+from ..operators import deliveries as dlv  # noqa: E402
+from ..schemas import REGISTRY_COLUMNS  # noqa: E402
+from ..session import fresh_folder  # noqa: E402
+from ..sources.warehouse import Warehouse  # noqa: E402
+from .params import last_delivery_id  # noqa: E402
+
+ROW_KEY = ["delivery_id", "line_no"]
+
+
+def scan_config_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Every config delivery parsed into typed rows bound by position."""
+    t = read_tables(spark, folder)
+    return dlv.scan_config_csv(t.deliveries).select(*ROW_KEY, *CONFIG_COLUMNS)
+
+
+def dedupe_config(spark: SparkSession, folder: str) -> DataFrame:
+    """One cleaned row per config id within each delivery."""
+    t = read_tables(spark, folder)
+    return dlv.kept_rows(t.deliveries).select(*ROW_KEY, *CONFIG_COLUMNS)
+
+
+def validate_required(spark: SparkSession, folder: str) -> DataFrame:
+    t = read_tables(spark, folder)
+    return dlv.missing_required(dlv.kept_rows(t.deliveries)).select(*ROW_KEY, "config_id", "missing")
+
+
+def validate_load_type(spark: SparkSession, folder: str) -> DataFrame:
+    t = read_tables(spark, folder)
+    return dlv.bad_load_type(dlv.kept_rows(t.deliveries)).select(*ROW_KEY, "config_id", "load_type")
+
+
+def config_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Active feeds, and kept and invalid rows per delivery."""
+    t = read_tables(spark, folder)
+    v = dlv.delivery_verdicts(t.deliveries, dlv.kept_rows(t.deliveries))
+    n_active = reg.active_feeds(t.registry).count()
+    return v.select("delivery_id", F.lit(n_active).cast("bigint").alias("n_active_feeds"),
+                    F.col("n_kept").cast("bigint"),
+                    F.col("n_null_required").cast("bigint").alias("n_missing_required"),
+                    F.col("n_bad_load_type").cast("bigint"))
+
+
+def _delivery_source(t, delivery_id):
+    kept = dlv.kept_rows(t.deliveries).where(F.col("delivery_id") == F.lit(delivery_id))
+    when = t.deliveries.where(F.col("delivery_id") == F.lit(delivery_id)).agg(F.min("delivered_at")).first()[0]
+    return kept, when
+
+
+def upsert_config(spark: SparkSession, folder: str, now=None) -> DataFrame:
+    """The last delivery's kept rows merged into the registry, unvalidated."""
+    t = read_tables(spark, folder)
+    kept, delivered_at = _delivery_source(t, last_delivery_id(t))
+    return dlv.upsert(t.registry, kept, now if now is not None else delivered_at)
+
+
+def load_config(spark: SparkSession, folder: str, delivery_id=None, now=None,
+                warehouse_root: str | None = None) -> DataFrame:
+    """Register one delivery: validate it whole, then upsert it into the
+    registry table, or leave the registry unchanged. Returns the registry."""
+    t = read_tables(spark, folder)
+    delivery_id = delivery_id if delivery_id is not None else last_delivery_id(t)
+    kept, delivered_at = _delivery_source(t, delivery_id)
+    now = now if now is not None else delivered_at
+    wh = Warehouse(spark, warehouse_root or fresh_folder(spark, "warehouse"))
+    registry_name, audit_name = "control.framework.ingestion_config", "control.framework.audit_log"
+    if not wh.exists(registry_name):
+        wh.replace(registry_name, t.registry.select(*REGISTRY_COLUMNS))
+    if not wh.exists(audit_name):
+        from ..schemas import AUDIT_SCHEMA
+        from ..sources.warehouse import empty_frame
+        wh.replace(audit_name, empty_frame(spark, AUDIT_SCHEMA))
+    checks = kept.agg(
+        F.count_if(F.exists(F.array(*[F.col(c).isNull() for c in dlv.REQUIRED_COLUMNS]), lambda x: x)).alias("a"),
+        F.count_if(F.col("load_type").isNotNull() & ~F.col("load_type").isin("APPEND", "OVERWRITE")).alias("b"),
+    ).first()
+    if checks["a"] == 0 and checks["b"] == 0:
+        merged = dlv.upsert(wh.read(registry_name), kept, now)
+        wh.replace(registry_name, merged)
+    return wh.read(registry_name)
+
+
+def replay_config_deliveries(spark: SparkSession, folder: str,
+                             warehouse_root: str | None = None) -> DataFrame:
+    """Every delivery applied in arrival order; returns the final registry.
+
+    Each accepted delivery is committed as its own registry version; the
+    versions are computed set-wise, not by re-running earlier steps.
+    """
+    t = read_tables(spark, folder)
+    wh = Warehouse(spark, warehouse_root or fresh_folder(spark, "warehouse"))
+    name = "control.framework.ingestion_config"
+    verdicts = dlv.delivery_verdicts(t.deliveries, dlv.kept_rows(t.deliveries))
+    accepted = [r["arrival"] for r in verdicts.where("accepted").select("arrival").orderBy("arrival").collect()]
+    wh.replace(name, t.registry.select(*REGISTRY_COLUMNS))
+    for arrival in accepted:
+        wh.replace(name, dlv.replay(t.registry, t.deliveries, upto_arrival=arrival))
+    return wh.read(name)
+
+
+def config_delivery_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    t = read_tables(spark, folder)
+    v = dlv.delivery_verdicts(t.deliveries, dlv.kept_rows(t.deliveries))
+    counts = dlv.insert_update_counts(t.registry, t.deliveries)
+    return (v.join(counts, "delivery_id", "left").fillna(0, ["n_inserted", "n_updated"])
+            .select("delivery_id", "delivered_at", "accepted",
+                    *[F.col(c).cast("bigint") for c in ["n_rows", "n_ids", "n_null_required",
+                                                         "n_bad_load_type", "n_inserted", "n_updated"]]))
+
+
+def config_change_log(spark: SparkSession, folder: str) -> DataFrame:
+    t = read_tables(spark, folder)
+    return dlv.change_log(t.registry, t.deliveries)

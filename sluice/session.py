@@ -53,3 +53,12 @@ def work_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder path under the work root for one job's output."""
     return f"{work_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Cut a DataFrame's lineage with a reliable checkpoint in the shared
+    work folder. Used for the small, reused planning tables (the manifest of
+    files and their verdicts), so each is computed once per job and later
+    steps plan against a plain scan instead of the whole derivation."""
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
