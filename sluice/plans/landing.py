@@ -78,3 +78,88 @@ def landing_backlog(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     as_of = as_of if as_of is not None else listing_time(t)
     return land.landing_backlog(decided_files(t), as_of).select(
         "config_id", "n_files", "total_bytes", "oldest", "max_wait_hours")
+
+
+# Reference SQL (DuckDB) for the landing reports, used to test them.
+
+_WS = "' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(12)"
+
+_USABLE_FEEDS = f"""
+usable AS (
+  SELECT c.config_id, regexp_replace(trim(c.source_path, {_WS}), '/+$', '') AS path,
+         lower(trim(c.file_name_pattern, {_WS})) AS pat
+  FROM ingestion_config c
+  WHERE c.active_flag AND trim(coalesce(c.file_name_pattern, ''), {_WS}) <> ''
+    AND EXISTS (SELECT 1 FROM landing_dirs d
+                WHERE d.reachable AND d.dir_path = regexp_replace(trim(c.source_path, {_WS}), '/+$', ''))),
+files AS (
+  SELECT DISTINCT entry_path AS file_path, dir_path, entry_name AS file_name, size_bytes, modified_at
+  FROM landing_entries e
+  WHERE NOT is_dir AND dir_path IN (SELECT path FROM usable)),
+matches AS (
+  SELECT u.config_id, f.* FROM usable u JOIN files f ON f.dir_path = u.path
+  WHERE lower(f.file_name) GLOB u.pat),
+claimed AS (
+  SELECT file_path, min(config_id) AS config_id, any_value(file_name) AS file_name,
+         any_value(size_bytes) AS size_bytes, any_value(modified_at) AS modified_at,
+         CAST(count(*) AS INTEGER) AS n_matching
+  FROM matches GROUP BY file_path)
+"""
+
+DISCOVER_FILES_SQL = f"""
+WITH dirs AS (
+  SELECT DISTINCT regexp_replace(trim(source_path, {_WS}), '/+$', '') AS p
+  FROM ingestion_config WHERE active_flag)
+SELECT DISTINCT entry_path AS file_path, dir_path, entry_name AS file_name, size_bytes, modified_at
+FROM landing_entries
+WHERE NOT is_dir AND dir_path IN (SELECT p FROM dirs)
+  AND dir_path IN (SELECT dir_path FROM landing_dirs WHERE reachable)
+"""
+
+MATCH_FILE_PATTERN_SQL = f"WITH {_USABLE_FEEDS} SELECT config_id, file_path FROM matches"
+
+ASSIGN_FILES_TO_FEEDS_SQL = f"""WITH {_USABLE_FEEDS}
+SELECT file_path, config_id, file_name, size_bytes, modified_at, n_matching FROM claimed"""
+
+OVERLAPPING_FEED_CLAIMS_SQL = f"""WITH {_USABLE_FEEDS}
+SELECT file_path, min(config_id) AS claimed_by,
+       list_sort(list(config_id) FILTER (WHERE config_id <> (SELECT min(config_id) FROM matches m2
+                                                            WHERE m2.file_path = matches.file_path))) AS others
+FROM matches GROUP BY file_path HAVING count(*) >= 2"""
+
+FEEDS_WITHOUT_FILES_SQL = f"""WITH {_USABLE_FEEDS}
+SELECT c.config_id, c.file_name_pattern AS source_file, c.source_path, 'SKIPPED' AS status,
+       CAST(0 AS BIGINT) AS records_read, CAST(0 AS BIGINT) AS records_written
+FROM ingestion_config c JOIN usable u USING (config_id)
+WHERE c.config_id NOT IN (SELECT config_id FROM claimed)"""
+
+SKIP_PROCESSED_SQL = f"""WITH {_USABLE_FEEDS}
+SELECT file_path, config_id,
+       CASE WHEN EXISTS (SELECT 1 FROM audit_history a WHERE a.status = 'SUCCESS'
+                         AND a.config_id = claimed.config_id AND a.source_path = claimed.file_path)
+            THEN 'SKIP' ELSE 'LOAD' END AS action
+FROM claimed"""
+
+LANDING_BACKLOG_SQL = f"""WITH {_USABLE_FEEDS},
+pending AS (
+  SELECT * FROM claimed c WHERE NOT EXISTS (
+    SELECT 1 FROM audit_history a WHERE a.status = 'SUCCESS' AND a.config_id = c.config_id
+    AND a.source_path = c.file_path))
+SELECT config_id, count(*) AS n_files, sum(size_bytes) AS total_bytes, min(modified_at) AS oldest,
+       CAST(floor((epoch_us((SELECT max(listed_at) FROM landing_dirs)) - epoch_us(min(modified_at)))
+                  / 3600000000.0) AS BIGINT) AS max_wait_hours
+FROM pending GROUP BY config_id"""
+
+LATE_FILE_ARRIVALS_SQL = """
+WITH f AS (
+  SELECT DISTINCT entry_path AS file_path, entry_name FROM landing_entries WHERE NOT is_dir),
+d AS (
+  SELECT file_path,
+         CAST(try_strptime(nullif(regexp_extract(entry_name, '(^|[^0-9])([0-9]{8})([^0-9]|$)', 2), ''),
+                           '%Y%m%d') AS DATE) AS name_date,
+         (SELECT CAST(timezone('UTC', max(modified_at)) AS DATE) FROM landing_entries e
+          WHERE e.entry_path = f.file_path) AS arrived
+  FROM f)
+SELECT file_path, name_date, arrived, CAST(arrived - name_date AS INTEGER) AS days_late
+FROM d WHERE name_date IS NOT NULL AND arrived - name_date > 2
+"""

@@ -292,3 +292,9 @@ def ingest_feed(spark: SparkSession, folder: str, config_id=None, run_id: str |
     del one
     wh = Warehouse(spark, warehouse_root or fresh_folder(spark, "warehouse"))
     return execute_run(spark, t, p, wh)
+
+
+def dry_run(spark: SparkSession, folder: str, run_id: str | None = None, now=None) -> DataFrame:
+    """The audit rows a run would write, without writing or moving anything."""
+    t, run_id, now = _tables(spark, folder, run_id, now)
+    return plan_run(t, run_id, now).audit.select(*RUN_COLUMNS)

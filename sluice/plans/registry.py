@@ -168,3 +168,68 @@ def config_delivery_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def config_change_log(spark: SparkSession, folder: str) -> DataFrame:
     t = read_tables(spark, folder)
     return dlv.change_log(t.registry, t.deliveries)
+
+
+# Reference SQL (DuckDB) for the registry reports, used to test them.
+
+ACTIVE_FEEDS_SQL = """
+SELECT config_id, source_name, source_path, load_type
+FROM ingestion_config WHERE active_flag
+"""
+
+# Whitespace characters trimmed where a definition says "surrounding whitespace".
+_WS = "' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(12)"
+
+NORMALIZE_CONFIG_SQL = """
+SELECT config_id, upper(trim(source_name, ' ')) AS source_name, file_name_pattern,
+       upper(trim(file_format, ' ')) AS file_format, upper(trim(delimiter_name, ' ')) AS delimiter_name,
+       header_flag, infer_schema_flag, trim(source_path, ' ') AS source_path, target_catalog,
+       target_schema, target_table, upper(trim(load_type, ' ')) AS load_type,
+       trim(archive_path, ' ') AS archive_path, trim(error_path, ' ') AS error_path, active_flag
+FROM ingestion_config
+"""
+
+RESOLVE_DELIMITER_SQL = f"""
+WITH f AS (
+  SELECT config_id, delimiter_name AS d FROM ingestion_config
+  WHERE active_flag AND upper(trim(file_format, {_WS})) = 'CSV'),
+r AS (
+  SELECT config_id,
+         CASE upper(trim(d, {_WS}))
+           WHEN 'COMMA' THEN ',' WHEN 'PIPE' THEN '|' WHEN 'TAB' THEN chr(9) WHEN 'SEMICOLON' THEN ';'
+           ELSE CASE WHEN d IN (',', '|', chr(9), ';') THEN d END END AS delimiter
+  FROM f)
+SELECT config_id, delimiter, delimiter IS NOT NULL AS valid FROM r
+"""
+
+FEEDS_IN_ORDER_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY config_id) AS INTEGER) AS seq, config_id, source_name, active_flag
+FROM ingestion_config
+"""
+
+DISTINCT_TARGET_SCHEMAS_SQL = """
+SELECT DISTINCT target_catalog, target_schema FROM ingestion_config WHERE active_flag
+"""
+
+DISTINCT_TARGET_TABLES_SQL = """
+SELECT target_catalog, target_schema, target_table, count(*) AS n_feeds
+FROM ingestion_config WHERE active_flag GROUP BY ALL
+"""
+
+ROUTE_TO_TARGET_SQL = f"""
+SELECT config_id, concat_ws('.', target_catalog, target_schema, target_table) AS target_name,
+       upper(trim(load_type, {_WS})) AS mode,
+       coalesce(upper(trim(load_type, {_WS})) IN ('APPEND', 'OVERWRITE'), false) AS valid
+FROM ingestion_config WHERE active_flag
+"""
+
+CHECK_SOURCE_PATHS_SQL = f"""
+WITH f AS (
+  SELECT config_id, regexp_replace(trim(source_path, {_WS}), '/+$', '') AS path
+  FROM ingestion_config WHERE active_flag)
+SELECT config_id, path,
+       CASE WHEN path IS NULL OR path = '' THEN 'BLANK'
+            WHEN EXISTS (SELECT 1 FROM landing_dirs d WHERE d.dir_path = f.path AND d.reachable) THEN 'OK'
+            ELSE 'UNAVAILABLE' END AS path_status
+FROM f
+"""
