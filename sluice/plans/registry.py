@@ -58,7 +58,7 @@ def check_source_paths(spark: SparkSession, folder: str) -> DataFrame:
 
 from ..operators import deliveries as dlv  # noqa: E402
 from ..schemas import REGISTRY_COLUMNS  # noqa: E402
-from ..session import fresh_folder  # noqa: E402
+from ..session import fresh_folder, materialize  # noqa: E402
 from ..sources.warehouse import Warehouse  # noqa: E402
 from .params import last_delivery_id  # noqa: E402
 
@@ -147,11 +147,13 @@ def replay_config_deliveries(spark: SparkSession, folder: str,
     t = read_tables(spark, folder)
     wh = Warehouse(spark, warehouse_root or fresh_folder(spark, "warehouse"))
     name = "control.framework.ingestion_config"
-    verdicts = dlv.delivery_verdicts(t.deliveries, dlv.kept_rows(t.deliveries))
+    kept = materialize(dlv.kept_rows(t.deliveries))
+    verdicts = materialize(dlv.delivery_verdicts(t.deliveries, kept))
     accepted = [r["arrival"] for r in verdicts.where("accepted").select("arrival").orderBy("arrival").collect()]
     wh.replace(name, t.registry.select(*REGISTRY_COLUMNS))
     for arrival in accepted:
-        wh.replace(name, dlv.replay(t.registry, t.deliveries, upto_arrival=arrival))
+        wh.replace(name, dlv.replay(t.registry, t.deliveries, upto_arrival=arrival,
+                                    kept=kept, verdicts=verdicts))
     return wh.read(name)
 
 
