@@ -176,3 +176,41 @@ def add_lineage(spark: SparkSession, folder: str, run_id: str | None = None, now
     now = now if now is not None else listing_time(t)
     tagged = with_lineage(pos_records(t), run_id, now)
     return tagged.groupBy(*LINEAGE_COLUMNS).agg(F.count(F.lit(1)).alias("n_rows"))
+
+
+# Reference SQL (DuckDB) for the content reports, used to test them.
+
+from .landing import _USABLE_FEEDS, _WS  # noqa: E402
+
+_CLAIMED_CONTENT = f"""{_USABLE_FEEDS},
+cf AS (
+  SELECT cl.file_path, cl.config_id, f.dir_path, cl.file_name,
+         CASE WHEN upper(trim(c.file_format, {_WS})) IN ('CSV', 'JSON', 'PARQUET')
+              THEN upper(trim(c.file_format, {_WS})) END AS reader,
+         coalesce(c.header_flag, false) AS hdr
+  FROM claimed cl JOIN files f USING (file_path) JOIN ingestion_config c ON c.config_id = cl.config_id),
+tl AS (
+  SELECT cf.file_path,
+         count(*) FILTER (WHERE (cf.reader = 'CSV' AND regexp_replace(l.line, '\\r$', '') <> ''
+                                 AND NOT (cf.hdr AND l.line_no = 1))
+                             OR (cf.reader = 'JSON'
+                                 AND trim(regexp_replace(l.line, '\\r$', ''), {_WS}) <> '')) AS n
+  FROM cf JOIN landed_lines l ON l.dir_path = cf.dir_path AND l.file_name = cf.file_name GROUP BY 1),
+pq AS (SELECT file_path, count(*) AS n FROM meter_readings GROUP BY 1),
+facts AS (
+  SELECT cf.*, CASE WHEN cf.reader IS NULL THEN false WHEN cf.reader = 'PARQUET' THEN coalesce(pq.n, 0) > 0
+                    ELSE true END AS readable,
+         CASE WHEN cf.reader = 'PARQUET' THEN coalesce(pq.n, 0) ELSE coalesce(tl.n, 0) END AS records
+  FROM cf LEFT JOIN pq USING (file_path) LEFT JOIN tl USING (file_path))"""
+
+SCAN_BY_FORMAT_SQL = f"WITH {_CLAIMED_CONTENT} SELECT config_id, file_path, reader, readable FROM facts"
+
+COUNT_RECORDS_SQL = f"WITH {_CLAIMED_CONTENT} SELECT file_path, config_id, records FROM facts WHERE readable"
+
+REJECT_EMPTY_FILES_SQL = f"""WITH {_CLAIMED_CONTENT}
+SELECT file_path, config_id, 'FAILED' AS status, CAST(0 AS BIGINT) AS records_read,
+       CAST(0 AS BIGINT) AS records_written
+FROM facts
+WHERE readable AND records = 0 AND NOT EXISTS (
+  SELECT 1 FROM audit_history a WHERE a.status = 'SUCCESS' AND a.config_id = facts.config_id
+  AND a.source_path = facts.file_path)"""

@@ -2,11 +2,11 @@
 
 import pytest
 
-from sluice.plans import history, landing, registry
+from sluice.plans import content, history, landing, registry
 
 from .oracle import rows_of_df, rows_of_sql
 
-CASES = [(m, name[:-4].lower()) for m in (registry, landing, history)
+CASES = [(m, name[:-4].lower()) for m in (registry, landing, history, content)
          for name in dir(m) if name.endswith("_SQL") and not name.startswith("_")]
 
 
