@@ -1,7 +1,7 @@
 """Statistics over history and landing: sketches, robust fits, forecasts.
 
 Quantiles use Spark's approximate percentile sketch (mergeable, partial
-aggregation) or exact ``percentile_disc`` where a contract needs ranks; both
+aggregation) or exact ``percentile_disc`` where a report needs exact ranks; both
 keep per-group state proportional to distinct values, never to rows.
 """
 
@@ -123,6 +123,8 @@ NUMERIC_CHAIN = ["INT", "BIGINT", "DOUBLE"]
 
 
 def type_fits(file_type: F.Column, target_type: F.Column) -> F.Column:
-    rank = lambda c: F.array_position(F.array(*[F.lit(x) for x in NUMERIC_CHAIN]), c)
+    def rank(c):
+        return F.array_position(F.array(*[F.lit(x) for x in NUMERIC_CHAIN]), c)
+
     return ((target_type == "STRING") | (file_type == target_type)
             | ((rank(file_type) > 0) & (rank(target_type) > 0) & (rank(file_type) <= rank(target_type))))

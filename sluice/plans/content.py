@@ -11,7 +11,7 @@ from ..operators import content as ct
 from ..schemas import LINEAGE_COLUMNS
 from ..sources.tables import LoaderTables, read_tables
 from ..functions.text import strip_whitespace
-from .landing import claimed_files, decided_files
+from .landing import _USABLE_FEEDS, _WS, claimed_files, decided_files
 from .params import listing_time
 
 # The point-of-sale feed and the columns its files carry.
@@ -180,7 +180,6 @@ def add_lineage(spark: SparkSession, folder: str, run_id: str | None = None, now
 
 # Reference SQL (DuckDB) for the content reports, used to test them.
 
-from .landing import _USABLE_FEEDS, _WS  # noqa: E402
 
 _CLAIMED_CONTENT = f"""{_USABLE_FEEDS},
 cf AS (

@@ -282,14 +282,15 @@ def ingest_feed(spark: SparkSession, folder: str, config_id=None, run_id: str |
         row = (plan_run(t, run_id, now).feed_outcomes.where(F.col("outcome") == "NONE")
                .agg(F.min("config_id")).first())
         config_id = row[0]
-    one = t.with_(registry=t.registry.where(F.col("config_id") == F.lit(config_id)))
     # Claims are decided against every active feed, so a lower id that also
     # matches a file keeps it; only this feed's share is then loaded.
     p_all = plan_run(t, run_id, now)
-    keep = lambda df: df.where(F.col("config_id") == F.lit(config_id))
+
+    def keep(df):
+        return df.where(F.col("config_id") == F.lit(config_id))
+
     p = RunPlan(run_id, now, keep(p_all.decided), keep(p_all.verdicts), keep(p_all.feed_outcomes),
                 keep(p_all.file_rows), keep(p_all.audit))
-    del one
     wh = Warehouse(spark, warehouse_root or fresh_folder(spark, "warehouse"))
     return execute_run(spark, t, p, wh)
 

@@ -6,8 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import registry as reg
-from ..schemas import CONFIG_COLUMNS
+from ..operators import deliveries as dlv
+from ..schemas import CONFIG_COLUMNS, REGISTRY_COLUMNS
+from ..session import fresh_folder, materialize
 from ..sources.tables import read_tables
+from ..sources.warehouse import Warehouse
+from .params import last_delivery_id
 
 
 def active_feeds(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,11 +60,6 @@ def check_source_paths(spark: SparkSession, folder: str) -> DataFrame:
 
 # Registration of config deliveries ------------------------------------------------
 
-from ..operators import deliveries as dlv  # noqa: E402
-from ..schemas import REGISTRY_COLUMNS  # noqa: E402
-from ..session import fresh_folder, materialize  # noqa: E402
-from ..sources.warehouse import Warehouse  # noqa: E402
-from .params import last_delivery_id  # noqa: E402
 
 ROW_KEY = ["delivery_id", "line_no"]
 
