@@ -9,12 +9,15 @@ their own.
 
 from __future__ import annotations
 
+import hashlib
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.llm.batches import column_text
+from sluice.llm.shingles import mix
 from sluice.session import fresh_folder
 
 # A shard holds about this many distinct texts; one shard fits in one task.
@@ -23,17 +26,32 @@ LEAST_SHARDS = 256
 INDEX_SCHEMA = ("shard long, level_sizes array<long>, bits binary, digests binary, winners array<long>, "
                 "counts array<long>")
 GROUP_SCHEMA = "digest binary, keep_id long, group_size long"
-_UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+DIGEST_SCHEMA = "doc_id long, text_key long, digest binary"
+
+
+def text_key() -> Column:
+    """A short key that tells the rows of one doc_id apart by their text."""
+    return F.xxhash64(column_text())
 
 
-def text_digest() -> Column:
-    """SHA-256 of the text with A-Z lower-cased; NULL counts as empty."""
-    return F.unhex(F.sha2(F.translate(column_text(), _UPPER, _LOWER).cast("binary"), 256))
+def digest_texts(docs: DataFrame) -> DataFrame:
+    """doc_id, text_key and SHA-256 of the text with A-Z lower-cased; a NULL
+    text counts as empty."""
+    def run(batches):
+        for batch in batches:
+            # Lower-casing bytes changes A-Z only.
+            digests = [hashlib.sha256(t.lower()).digest() for t in batch.column(2).to_pylist()]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(digests, pa.binary())],
+                                             names=["doc_id", "text_key", "digest"])
+
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_key().alias("text_key"),
+                        column_text().cast("binary").alias("text"))
+    return texts.mapInArrow(run, DIGEST_SCHEMA)
 
 
 def _places(words: np.ndarray, level: int, size: int) -> np.ndarray:
     """Where each digest (four 64-bit words) falls on one level."""
-    return ((words[:, 0] + np.uint64(level) * (words[:, 1] | np.uint64(1))) % np.uint64(size)).astype(np.int64)
+    return (mix(words[:, 0] + mix(words[:, 1] + np.uint64(level))) % np.uint64(size)).astype(np.int64)
 
 
 def _as_words(digests: bytes) -> np.ndarray:
@@ -123,7 +141,7 @@ def merge_with_index(index: DataFrame, groups: DataFrame, shards: int) -> DataFr
 
 
 def find_copies(docs: DataFrame) -> DataFrame:
-    """One row per document: doc_id, digest, keep_id, group_size.
+    """One row per document: doc_id, text_key, digest, keep_id, group_size.
 
     The upper half of the ids is indexed as history, and the rest is looked up
     in it, so the largest doc_id of equal texts stays. NULL texts equal empty
@@ -132,14 +150,14 @@ def find_copies(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     path = fresh_folder(spark, "text-digests")
-    docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_digest().alias("digest")).write.parquet(path)
-    rows = spark.read.schema("doc_id long, digest binary").parquet(path)
+    digest_texts(docs).write.parquet(path)
+    rows = spark.read.schema(DIGEST_SCHEMA).parquet(path)
     low, high, n = rows.agg(F.min("doc_id"), F.max("doc_id"), F.count("*")).first()
     shards = max(LEAST_SHARDS, -(-n // SHARD_TEXTS))
     recent = F.coalesce(F.col("doc_id") >= F.lit((low + high) // 2 if n and low is not None else 0), F.lit(False))
     index = build_index(group_digests(rows.where(recent)), shards)
     groups = merge_with_index(index, group_digests(rows.where(~recent)), shards)
-    return rows.join(groups, "digest").select("doc_id", "digest", "keep_id", "group_size")
+    return rows.join(groups, "digest").select("doc_id", "text_key", "digest", "keep_id", "group_size")
 
 
 def text_copies(spark: SparkSession, folder: str) -> DataFrame:
@@ -149,29 +167,28 @@ def text_copies(spark: SparkSession, folder: str) -> DataFrame:
                         F.lower(F.hex("digest")).alias("text_sha256"))
 
 
-def keep_rows(docs: DataFrame, chosen: DataFrame, digest: Column) -> DataFrame:
-    """The rows of ``docs`` whose (doc_id, digest) is in ``chosen``, once each.
+def keep_rows(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose (doc_id, text_key) is in ``chosen``, once each.
 
     ``chosen`` has one row for each pair to keep and ``repeats``, the number of
     rows that share the pair; of those, one stays.
     """
-    name = "_chosen_digest"
-    marked = docs.withColumn(name, digest)
-
     def matching(pairs: DataFrame) -> DataFrame:
-        pairs = pairs.select(F.col("doc_id").alias("_chosen_id"), F.col("digest").alias("_chosen_text"))
-        return marked.join(pairs, (F.col(name) == F.col("_chosen_text"))
-                           & F.col("doc_id").eqNullSafe(F.col("_chosen_id")), "left_semi")
+        pairs = pairs.select(F.col("doc_id").alias("_chosen_id"), F.col("text_key").alias("_chosen_key"))
+        return docs.join(pairs, (text_key() == F.col("_chosen_key"))
+                         & F.col("doc_id").eqNullSafe(F.col("_chosen_id")), "left_semi")
 
     repeated = chosen.where("repeats > 1")
     if repeated.isEmpty():
-        return matching(chosen).drop(name)
-    once = matching(repeated).dropDuplicates(["doc_id", name])
-    return matching(chosen.where("repeats = 1")).unionByName(once).drop(name)
+        return matching(chosen)
+    once = matching(repeated).dropDuplicates(["doc_id", "text"])
+    return matching(chosen.where("repeats = 1")).unionByName(once)
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """The documents without exact copies, all columns kept."""
+    """The documents without exact copies, all columns kept. Of rows that also
+    share the winning doc_id, one stays."""
     winners = (find_copies(docs).where(F.col("doc_id").eqNullSafe(F.col("keep_id")))
-               .groupBy("doc_id", "digest").agg(F.count("*").alias("repeats")))
-    return keep_rows(docs, winners, text_digest())
+               .groupBy("digest").agg(F.first("doc_id").alias("doc_id"), F.min("text_key").alias("text_key"),
+                                      F.count("*").alias("repeats")))
+    return keep_rows(docs, winners.select("doc_id", "text_key", "repeats"))

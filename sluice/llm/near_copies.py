@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from sluice.llm.batches import column_text
 from sluice.llm.components import connected_components
-from sluice.llm.exact_copies import keep_rows
+from sluice.llm.exact_copies import keep_rows, text_key
 from sluice.llm.shingles import WordHasher, joined_documents, mix, window_hashes
 from sluice.session import fresh_folder
 
@@ -84,7 +84,7 @@ def describe_sets(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip([None] * 5 + [counters.tobytes()], kinds)],
                                              names=names)
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(column_text()).alias("text_key"),
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_key().alias("text_key"),
                         column_text().alias("text"))
     return texts.mapInArrow(run, SET_SCHEMA)
 
@@ -312,5 +312,5 @@ def drop_near_copies(docs: DataFrame) -> DataFrame:
     """One document of each group of near copies, the one with the smallest
     doc_id; all columns are kept."""
     chosen = (find_near_copies(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-              .groupBy("doc_id", F.col("text_key").alias("digest")).agg(F.count("*").alias("repeats")))
-    return keep_rows(docs, chosen, F.xxhash64(column_text()))
+              .groupBy("doc_id", "text_key").agg(F.count("*").alias("repeats")))
+    return keep_rows(docs, chosen)
