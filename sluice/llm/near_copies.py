@@ -30,7 +30,8 @@ SIGNATURE_BITS = 512
 # Counters that tell common shingles from rare ones, over all documents.
 COUNTERS = 1 << 18
 HUBS = 3
-SET_SCHEMA = ("doc_id long, text_key long, n_shingles long, set_key long, signature binary, counters binary")
+SET_SCHEMA = ("doc_id long, text_key long, n_shingles long, set_key long, signature binary, wide_signature binary, "
+              "counters binary")
 PAIR_SCHEMA = "a long, b long, distance long"
 
 
@@ -54,34 +55,47 @@ def set_key(shingles: np.ndarray) -> int:
     return int(mix(total[:1] + mix(total[1:] + np.uint64(1)))[0].astype(np.int64))
 
 
-def signature(shingles: np.ndarray) -> bytes:
+def signature(shingles: np.ndarray, bits: int = SIGNATURE_BITS) -> bytes:
     """One parity bit for each hashed shingle value. Signatures of two sets
     differ in no more bits than the sets have unshared members."""
-    counts = np.bincount((shingles & np.uint64(SIGNATURE_BITS - 1)).astype(np.int64), minlength=SIGNATURE_BITS)
+    counts = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits)
     return np.packbits((counts & 1).astype(np.uint8)).tobytes()
 
 
+def wide_signature(shingles: np.ndarray) -> bytes:
+    """A signature with a bit or more for each member, so that it also tells
+    large sets apart."""
+    return signature(shingles, max(SIGNATURE_BITS, 1 << (len(shingles) - 1).bit_length())) if len(shingles) else b""
+
+
+def wide_distance(a: bytes, b: bytes) -> int:
+    """Differing bits of two wide signatures; the wider one is folded."""
+    a, b = (np.frombuffer(x, dtype=np.uint64) for x in sorted((a, b), key=len))
+    return int(np.bitwise_count(a ^ np.bitwise_xor.reduce(b.reshape(-1, len(a)), axis=0)).sum())
+
+
 def describe_sets(docs: DataFrame) -> DataFrame:
     """A row for each document, and one with shingle counters for each task."""
     def run(batches):
         hasher, counters = WordHasher(), np.zeros(COUNTERS, dtype=np.int64)
         shift = np.uint64(64 - COUNTERS.bit_length() + 1)
-        names = ["doc_id", "text_key", "n_shingles", "set_key", "signature", "counters"]
-        kinds = [pa.int64()] * 4 + [pa.binary()] * 2
+        names = ["doc_id", "text_key", "n_shingles", "set_key", "signature", "wide_signature", "counters"]
+        kinds = [pa.int64()] * 4 + [pa.binary()] * 3
         for batch in batches:
-            sizes, keys, signatures, slots = [], [], [], []
+            sizes, keys, signatures, wide, slots = [], [], [], [], []
             for shingles in shingle_sets(batch.column(2).to_pylist(), hasher):
                 sizes.append(len(shingles))
                 keys.append(set_key(shingles) if len(shingles) else None)
                 signatures.append(signature(shingles))
+                wide.append(wide_signature(shingles))
                 slots.append((shingles >> shift).astype(np.int32))
             if slots:
                 counters += np.bincount(np.concatenate(slots), minlength=COUNTERS)
-            columns = [batch.column(0), batch.column(1), sizes, keys, signatures, [None] * len(sizes)]
+            columns = [batch.column(0), batch.column(1), sizes, keys, signatures, wide, [None] * len(sizes)]
             yield pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c, k)
                                               for c, k in zip(columns, kinds)], names=names)
         if counters.any():
-            yield pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip([None] * 5 + [counters.tobytes()], kinds)],
+            yield pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip([None] * 6 + [counters.tobytes()], kinds)],
                                              names=names)
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_key().alias("text_key"),
@@ -225,14 +239,35 @@ def tile_pairs(rows: DataFrame, through_hubs: bool) -> DataFrame:
             .sortWithinPartitions(*order).mapInArrow(run, PAIR_SCHEMA))
 
 
+def within_bound(sets: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The pairs that may link by their wide signatures."""
+    def run(batches):
+        for batch in batches:
+            a, b, size_a, size_b, wide_a, wide_b = (c.to_pylist() for c in batch.columns)
+            distance = np.array([wide_distance(x, y) for x, y in zip(wide_a, wide_b)], dtype=np.int64)
+            good = may_link(np.array(size_a, dtype=np.int64), np.array(size_b, dtype=np.int64), distance)
+            yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
+
+    known = sets.groupBy("set_key").agg(F.first("n_shingles").alias("size"), F.first("wide_signature").alias("wide"))
+    left, right = (known.select(F.col("set_key").alias(x), F.col("size").alias(f"size_{x}"), F.col("wide").alias(f"wide_{x}"))
+                   for x in "ab")
+    return (pairs.join(left, "a").join(right, "b").select("a", "b", "size_a", "size_b", "wide_a", "wide_b")
+            .mapInArrow(run, "a long, b long"))
+
+
 def exact_links(docs: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs (a, b) of set keys that really link."""
     spark = docs.sparkSession
+    path = fresh_folder(spark, "bounded-pairs")
+    within_bound(sets, pairs).write.parquet(path)
+    pairs = spark.read.schema("a long, b long").parquet(path)
     ends = pairs.select(F.col("a").alias("set_key")).union(pairs.select("b")).distinct()
-    wanted = sets.join(ends, "set_key").groupBy("set_key").agg(F.min("text_key").alias("wanted_key"))
+    # One document stands for all that have the same set.
+    wanted = (sets.join(ends, "set_key").groupBy("set_key").agg(F.min(F.struct("text_key", "doc_id")).alias("one"))
+              .select(F.col("one.text_key").alias("wanted_key"), F.col("one.doc_id").alias("wanted_id")))
     path = fresh_folder(spark, "wanted-texts")
     wanted.write.parquet(path)
-    wanted = spark.read.schema("set_key long, wanted_key long").parquet(path)
+    wanted = spark.read.schema("wanted_key long, wanted_id long").parquet(path)
 
     def members(batches):
         hasher = WordHasher()
@@ -242,10 +277,10 @@ def exact_links(docs: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFrame
                                               pa.array([s.tobytes() for s in found], pa.binary())],
                                              names=["set_key", "members"])
 
-    texts = docs.select(column_text().alias("text"))
-    chosen = texts.join(wanted, F.xxhash64("text") == F.col("wanted_key"), "left_semi").dropDuplicates(["text"])
+    chosen = docs.join(wanted, (text_key() == F.col("wanted_key"))
+                       & F.col("doc_id").cast("long").eqNullSafe(F.col("wanted_id")), "left_semi")
     path = fresh_folder(spark, "compared-sets")
-    chosen.mapInArrow(members, "set_key long, members binary").dropDuplicates(["set_key"]).write.parquet(path)
+    chosen.select(column_text().alias("text")).mapInArrow(members, "set_key long, members binary").write.parquet(path)
     arrays = spark.read.schema("set_key long, members binary").parquet(path)
 
     def compare(batches):
@@ -261,7 +296,7 @@ def exact_links(docs: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFrame
     left = arrays.select(F.col("set_key").alias("a"), F.col("members").alias("left"))
     right = arrays.select(F.col("set_key").alias("b"), F.col("members").alias("right"))
     return (pairs.select("a", "b").join(left, "a").join(right, "b").select("a", "b", "left", "right")
-            .mapInArrow(compare, "a long, b long"))
+            .mapInArrow(compare, "a long, b long").distinct())
 
 
 def find_near_copies(docs: DataFrame) -> DataFrame:
