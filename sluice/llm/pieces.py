@@ -47,6 +47,16 @@ class ChunkMemo(dict):
             self[chunk] = ids
         return ids
 
+    def learn(self, texts: list[str], encode_many: Callable[[list[str]], Iterable[bytes]]) -> None:
+        """Encode the chunks of these texts that are new, all in one call."""
+        chunks = set()
+        for text in texts:
+            chunks.update(text.split(" ")[1:])
+        if len(self) + len(chunks) > MEMO_CHUNKS:
+            self.clear()
+        new = [c for c in chunks.difference(self) if c and len(c) <= MEMO_LENGTH and not (c[0].isspace() or c[-1].isspace())]
+        self.update(zip(new, encode_many([" " + c for c in new])))
+
     def encode_text(self, text: str) -> np.ndarray:
         """All ids of a whole text."""
         first, *rest = text.split(" ")

@@ -115,6 +115,10 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, partition
         tokenizer = Tokenizer.from_str(vocabulary.value)
         tokenizer.encode_special_tokens = True
         memo = ChunkMemo(lambda t: pack_ids(tokenizer.encode(t, add_special_tokens=False).ids))
+
+        def encode_many(chunks):
+            return [pack_ids(e.ids) for e in tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
+
         part, row, doc_ids, ids = TaskContext.get().partitionId(), 0, [], []
         end = np.array([END_OF_DOCUMENT], dtype=np.int32)
 
@@ -130,7 +134,9 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, partition
 
         held = 0
         for batch in batches:
-            for doc_id, text in zip(*[c.to_pylist() for c in batch.columns]):
+            batch_ids, texts = (c.to_pylist() for c in batch.columns)
+            memo.learn(texts, encode_many)
+            for doc_id, text in zip(batch_ids, texts):
                 doc_ids.append(doc_id)
                 ids.append(memo.encode_text(text))
                 held += len(ids[-1]) + 1
