@@ -5,11 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A lookahead that holds when an even number of '"' follow, i.e. the position
-# is outside quotes in a line whose quotes balance.
-_OUTSIDE_QUOTES = '(?=(?:[^"]*"[^"]*")*[^"]*$)'
-
-
 def col_(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -40,29 +35,18 @@ def is_blank(c) -> Column:
     return col_(c).isNull() | (strip_whitespace(c) == "")
 
 
-def quote_count(c) -> Column:
-    c = col_(c)
-    return F.length(c) - F.length(F.replace(c, F.lit('"'), F.lit("")))
-
-
 def split_fields(line, delimiter) -> Column:
-    """Split a delimited line into raw fields, ignoring delimiters inside
-    '"' quotes. A quote left open runs to the end of the line."""
+    """Split a delimited line into raw fields.
+
+    A quote opens a field only at the field's start, and closes it only before
+    a delimiter or the end of the line; delimiters in between belong to the
+    field. A quote left open runs to the end of the line. Quotes elsewhere are
+    plain characters.
+    """
     line, delimiter = col_(line), col_(delimiter)
     literal = F.concat(F.lit("\\Q"), delimiter, F.lit("\\E"))
-    quoted = F.concat(literal, F.lit(_OUTSIDE_QUOTES))
-    n_quotes = quote_count(line)
-    # An odd quote count means an open quote; closing it at the end makes
-    # the lookahead rule equal to a left-to-right quote state machine.
-    closed = F.split(F.concat(line, F.lit('"')), quoted, -1)
-    reopened = F.transform(
-        closed,
-        lambda x, i: F.when(i == F.size(closed) - 1,
-                            x.substr(F.lit(1), F.length(x) - 1)).otherwise(x),
-    )
-    return (F.when(n_quotes == 0, F.split(line, literal, -1))
-            .when(n_quotes % 2 == 0, F.split(line, quoted, -1))
-            .otherwise(reopened))
+    pattern = F.concat(literal, F.lit('("(?:[^"]++|"")*+(?:"(?='), literal, F.lit("|\\z)|\\z)|[^"), literal, F.lit("]*+)"))
+    return F.regexp_extract_all(F.concat(delimiter, line), pattern, F.lit(1))
 
 
 def unquote(x: Column) -> Column:

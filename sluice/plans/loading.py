@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import uuid
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -195,20 +195,25 @@ def resume_after_stop(spark: SparkSession, folder: str) -> DataFrame:
 
 # Execution ------------------------------------------------------------------------
 
+def csv_value(column: str):
+    """A record's value for one target column: by header name, or by position
+    in files without a header. Source names never become columns on the way,
+    so they cannot replace the loader's own columns."""
+    position = F.when(F.col("header").isNotNull(), F.array_position("header", F.lit(column)).cast("int"))
+    if column.startswith("_c") and column[2:].isdigit():
+        position = position.otherwise(F.lit(int(column[2:]) + 1))
+    return ct.empty_as_null(F.when(position > 0, F.try_element_at(F.col("_fields"), position)))
+
+
 def target_rows(p: RunPlan, t: LoaderTables, target: str, reader: str, files: DataFrame,
                 spark: SparkSession) -> DataFrame:
     """The payload rows one target receives from its files, with lineage."""
     if reader == "CSV":
         cols = [r["column_name"] for r in union_columns(files, t.lines)
                 .orderBy("_first").select("column_name").collect()]
-        recs = ct.csv_records(files, t.lines)
-        headers = ct.csv_headers(files, t.lines)
-        named = [c for c in cols if not c.startswith("_c")]
-        rows = ct.bind_by_header(recs, headers, named) if named else recs
-        f = ct.record_fields(F.col("text"), F.col("delimiter"))
-        rows = rows.withColumns({c: ct.empty_as_null(F.try_element_at(f, F.lit(int(c[2:]) + 1)))
-                                 for c in cols if c.startswith("_c") and c[2:].isdigit()})
-        payload = [(c, F.col(c)) for c in cols]
+        rows = (ct.csv_records(files, t.lines).join(ct.csv_headers(files, t.lines), "file_path", "left")
+                .withColumn("_fields", ct.record_fields(F.col("text"), F.col("delimiter"))))
+        payload = [(c, csv_value(c)) for c in cols]
     elif reader == "JSON":
         recs = ct.json_records(files, t.lines)
         keys = [r[0] for r in recs.select(F.explode("keys").alias("k")).distinct().orderBy("k").collect()]
@@ -230,28 +235,41 @@ def execute_run(spark: SparkSession, t: LoaderTables, p: RunPlan, wh: Warehouse,
     """Write every target, then the audit rows, then return the run's rows."""
     ok = p.file_rows.where(F.col("status") == "SUCCESS").where(F.col("records_written") > 0).select("file_path")
     loading = p.verdicts.join(ok, "file_path", "left_semi").cache()
-    groups = [(r["target_name"], r["reader"], r["mode"])
-              for r in loading.select("target_name", "reader", "mode").distinct().collect()]
+    groups = [(r["target_name"], r["reader"], r["mode"]) for r in
+              loading.groupBy("target_name", "reader", "mode").agg(F.min("config_id").alias("first"))
+              .orderBy("first").collect()]
 
     def write(group):
+        """Write one group of like files; returns the error if it fails."""
         target, reader, mode = group
-        files = loading.where((F.col("target_name") == target) & (F.col("reader") == reader))
-        rows = target_rows(p, t, target, reader, files, spark)
-        wh.ensure_namespace(target)
-        if mode == "OVERWRITE":
-            wh.replace(target, rows)
-        else:
-            wh.append(target, rows)
+        try:
+            files = loading.where((F.col("target_name") == target) & (F.col("reader") == reader) & (F.col("mode") == mode))
+            rows = target_rows(p, t, target, reader, files, spark)
+            wh.ensure_namespace(target)
+            if mode == "OVERWRITE":
+                wh.replace(target, rows)
+            else:
+                wh.append(target, rows)
+        except Exception as error:  # One target's failure must not stop the others.
+            return (*group, f"WRITE_FAILED: {type(error).__name__}: {error}"[:4000])
+        return None
 
     by_target: dict[str, list] = {}
     for g in groups:
         by_target.setdefault(g[0], []).append(g)
     # One target's groups run in order; distinct targets run concurrently.
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        list(pool.map(lambda gs: [write(g) for g in gs], by_target.values()))
-    loading.unpersist()
-
-    audit_rows = p.audit.select(
+        failed = [e for es in pool.map(lambda gs: [write(g) for g in gs], by_target.values()) for e in es if e]
+    audit = p.audit
+    if failed:
+        errors = spark.createDataFrame(failed, "target_name string, reader string, mode string, _error string")
+        errors = loading.join(errors, ["target_name", "reader", "mode"]).select(F.col("file_path").alias("source_path"), "_error")
+        audit = (audit.join(errors, "source_path", "left")
+                 .withColumn("status", F.when(F.col("_error").isNotNull(), "FAILED").otherwise(F.col("status")))
+                 .withColumn("records_written", F.when(F.col("_error").isNotNull(), 0).otherwise(F.col("records_written")))
+                 .withColumn("error_message", F.coalesce("_error", "error_message")))
+
+    audit_rows = audit.select(
         F.expr("uuid()").alias("audit_id"), F.lit(p.run_id).alias("run_id"), *[
             c for c in RUN_COLUMNS[:6]],
         F.lit(p.now).cast("timestamp").alias("start_timestamp"),
@@ -261,15 +279,28 @@ def execute_run(spark: SparkSession, t: LoaderTables, p: RunPlan, wh: Warehouse,
         F.current_timestamp().alias("processed_timestamp")).select(*AUDIT_COLUMNS)
     wh.ensure_namespace(AUDIT_TABLE)
     wh.append(AUDIT_TABLE, audit_rows)
+    loading.unpersist()
     return wh.read(AUDIT_TABLE).where(F.col("run_id") == p.run_id).select(*RUN_COLUMNS)
 
 
+def with_ledger(t: LoaderTables, wh: Warehouse) -> LoaderTables:
+    """The tables with the warehouse's own audit log added to the history, so
+    files that an earlier run loaded are skipped."""
+    if not wh.exists(AUDIT_TABLE):
+        return t
+    return replace(t, audit=t.audit.unionByName(wh.read(AUDIT_TABLE), allowMissingColumns=True))
+
+
 def ingest_all(spark: SparkSession, folder: str, run_id: str | None = None, now=None,
                warehouse_root: str | None = None) -> DataFrame:
-    """One loader run over every active feed; returns the run's audit rows."""
-    t, run_id, now = _tables(spark, folder, run_id, now)
-    p = plan_run(t, run_id, now)
+    """One loader run over every active feed; returns the run's audit rows.
+
+    Each run has an id of its own. Given the warehouse of an earlier run, it
+    loads only what that run did not load."""
+    t, run_id, now = _tables(spark, folder, run_id or str(uuid.uuid4()), now)
     wh = Warehouse(spark, warehouse_root or fresh_folder(spark, "warehouse"))
+    t = with_ledger(t, wh)
+    p = plan_run(t, run_id, now)
     return execute_run(spark, t, p, wh)
 
 
@@ -277,21 +308,20 @@ def ingest_feed(spark: SparkSession, folder: str, config_id=None, run_id: str |
                 warehouse_root: str | None = None) -> DataFrame:
     """Load one feed's claimed files (default: the lowest active feed that
     has files to load); returns the audit rows the run adds for it."""
-    t, run_id, now = _tables(spark, folder, run_id, now)
-    if config_id is None:
-        row = (plan_run(t, run_id, now).feed_outcomes.where(F.col("outcome") == "NONE")
-               .agg(F.min("config_id")).first())
-        config_id = row[0]
+    t, run_id, now = _tables(spark, folder, run_id or str(uuid.uuid4()), now)
+    wh = Warehouse(spark, warehouse_root or fresh_folder(spark, "warehouse"))
+    t = with_ledger(t, wh)
     # Claims are decided against every active feed, so a lower id that also
     # matches a file keeps it; only this feed's share is then loaded.
     p_all = plan_run(t, run_id, now)
+    if config_id is None:
+        config_id = p_all.feed_outcomes.where(F.col("outcome") == "NONE").agg(F.min("config_id")).first()[0]
 
     def keep(df):
         return df.where(F.col("config_id") == F.lit(config_id))
 
     p = RunPlan(run_id, now, keep(p_all.decided), keep(p_all.verdicts), keep(p_all.feed_outcomes),
                 keep(p_all.file_rows), keep(p_all.audit))
-    wh = Warehouse(spark, warehouse_root or fresh_folder(spark, "warehouse"))
     return execute_run(spark, t, p, wh)
 
 

@@ -6,11 +6,12 @@ All feeds, files and lines here are made up for the test.
 import datetime as dt
 import os
 import tempfile
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
-from sluice.plans.loading import RUN_COLUMNS, execute_run, plan_run
+from sluice.plans.loading import RUN_COLUMNS, execute_run, plan_run, with_ledger
 from sluice.schemas import (AUDIT_SCHEMA, LINES_SCHEMA, LISTED_DIRS_SCHEMA, LISTING_SCHEMA,
                             REGISTRY_SCHEMA)
 from sluice.sources.tables import LoaderTables
@@ -126,3 +127,52 @@ def test_execute_writes_targets_and_audit(spark, tables):
     products = wh.read("lake.raw.products")
     assert sorted(r["sku"] for r in products.collect()) == ["B", "C"]
     assert os.path.isdir(root)
+
+
+def small_landing(spark, tables, feeds, files):
+    """The same tables with other feeds and files (made up as well)."""
+    entries = [(f"{d}/{n}", d, n, False, len("\n".join(c).encode()), T0) for (d, n), c in files.items()]
+    lines = [(d, n, i + 1, x) for (d, n), c in files.items() for i, x in enumerate(c)]
+    return replace(tables, registry=spark.createDataFrame(feeds, REGISTRY_SCHEMA),
+                   dirs=spark.createDataFrame([(d, True, NOW) for d in sorted({d for d, _ in files})], LISTED_DIRS_SCHEMA),
+                   entries=spark.createDataFrame(entries, LISTING_SCHEMA), lines=spark.createDataFrame(lines, LINES_SCHEMA))
+
+
+def test_second_run_loads_nothing_and_failures_stay_apart(spark, tables):
+    feeds = [feed(1, "A", "a*.csv", "CSV", "PIPE", True, f"{L}/a", "odd_names", "APPEND"),
+             feed(2, "B", "b*.csv", "CSV", "PIPE", True, f"{L}/b", "mixed", "OVERWRITE"),
+             feed(3, "C", "c*.csv", "CSV", "PIPE", True, f"{L}/c", "mixed", "APPEND"),
+             feed(4, "D", "d*.csv", "CSV", "PIPE", True, f"{L}/d", "refused", "APPEND")]
+    files = {(f"{L}/a", "a1.csv"): ["file_name|config_id|_code|text", "mine|77|x|t"],
+             (f"{L}/b", "b1.csv"): ["k", "1", "2"], (f"{L}/c", "c1.csv"): ["k", "3"], (f"{L}/d", "d1.csv"): ["k", "4"]}
+    t = small_landing(spark, tables, feeds, files)
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-", dir="/tmp"))
+    plain_append = wh.append
+
+    def append(target, rows):
+        if target.endswith("refused"):
+            raise OSError("storage is full")
+        plain_append(target, rows)
+
+    wh.append = append
+    first = by_path(execute_run(spark, t, plan_run(t, "run-1", NOW), wh))
+    assert first[f"{L}/d/d1.csv"]["status"] == "FAILED" and first[f"{L}/d/d1.csv"]["records_written"] == 0
+    row = wh.read("lake.raw.odd_names").first()
+    assert (row["file_name"], row["config_id"], row["_code"], row["text"]) == ("mine", "77", "x", "t")
+    assert (row["_source_file_name"], row["_config_id"]) == ("a1.csv", 1)
+    assert sorted(r["k"] for r in wh.read("lake.raw.mixed").collect()) == ["1", "2", "3"]
+
+    t = with_ledger(t, wh)
+    second = by_path(execute_run(spark, t, plan_run(t, "run-2", NOW), wh))
+    assert {p: r["status"] for p, r in second.items()} == {
+        f"{L}/a/a1.csv": "SKIPPED", f"{L}/b/b1.csv": "SKIPPED", f"{L}/c/c1.csv": "SKIPPED", f"{L}/d/d1.csv": "FAILED"}
+    assert wh.read("lake.raw.odd_names").count() == 1 and wh.read("lake.raw.mixed").count() == 3
+
+
+def test_append_refuses_numbers_that_do_not_fit(spark):
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-", dir="/tmp"))
+    wh.append("lake.raw.numbers", spark.createDataFrame([(1,)], "n int"))
+    wh.append("lake.raw.numbers", spark.createDataFrame([(2.0,), (None,)], "n double"))
+    with pytest.raises(Exception, match="does not fit"):
+        wh.append("lake.raw.numbers", spark.createDataFrame([(3.7,)], "n double"))
+    assert wh.read("lake.raw.numbers").count() == 3

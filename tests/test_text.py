@@ -11,30 +11,47 @@ from sluice.functions.text import record_fields, split_fields
 
 
 def python_split(line: str, delim: str) -> list[str]:
-    """Reference splitter: a left-to-right quote state machine."""
-    out, cur, quoted = [], [], False
-    for ch in line:
-        if ch == '"':
-            quoted = not quoted
-            cur.append(ch)
-        elif ch == delim and not quoted:
-            out.append("".join(cur))
-            cur = []
-        else:
-            cur.append(ch)
-    out.append("".join(cur))
-    return out
+    """Reference splitter: a quote opens a field only at its start and closes
+    it only before a delimiter or the line's end."""
+    out, at = [], 0
+    while True:
+        end = line.find(delim, at)
+        end = len(line) if end < 0 else end
+        if line[at:at + 1] == '"':
+            i = at + 1
+            while i < len(line):
+                if line[i] != '"':
+                    i += 1
+                elif line[i + 1:i + 2] == '"':
+                    i += 2
+                else:
+                    break
+            if i >= len(line):
+                end = len(line)
+            elif i + 1 == len(line) or line[i + 1] == delim:
+                end = i + 1
+        out.append(line[at:end])
+        if end >= len(line):
+            return out
+        at = end + 1
 
 
 def test_split_examples(spark):
     rows = [('a|"b|c"|d', ["a", '"b|c"', "d"]), ('a|b|"c d', ["a", "b", '"c d']),
             ('x|"y""z"|w', ["x", '"y""z"', "w"]), ("plain|row||", ["plain", "row", "", ""]),
-            ("", [""])]
+            ('c"|5|x', ['c"', "5", "x"]), ('5" pipe|z', ['5" pipe', "z"]), ("", [""])]
     df = spark.createDataFrame([(r,) for r, _ in rows], "line string")
     got = [r[0] for r in df.select(split_fields(F.col("line"), F.lit("|"))).collect()]
     assert got == [e for _, e in rows]
 
 
+def test_split_long_lines(spark):
+    lines = ["|".join(['"a|b"'] * 20_000), '"' + "x|" * 100_000 + '"|y']
+    df = spark.createDataFrame([(x,) for x in lines], "line string")
+    got = [r[0] for r in df.select(F.size(split_fields(F.col("line"), F.lit("|")))).collect()]
+    assert got == [20_000, 2]
+
+
 def test_unquote(spark):
     df = spark.createDataFrame([('a,"b,c","say ""hi""",""',)], "line string")
     got = df.select(record_fields(F.col("line"), F.lit(","))).first()[0]
