@@ -118,6 +118,39 @@ def bind_by_header(records: DataFrame, headers: DataFrame, columns: list[str]) -
     return joined.withColumns(bound).drop("_fields")
 
 
+def csv_columns(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per target: every column its CSV files carry, ordered by first
+    appearance (file name order, then header order); headerless files
+    contribute ``_c0``, ``_c1``... by position."""
+    named = files.join(csv_headers(files, lines), "file_path", "left")
+    first = (csv_records(files.where(~F.col("has_header")), lines)
+             .withColumn("_n", F.size(split_fields(F.col("text"), F.col("delimiter"))))
+             .groupBy("file_path").agg(F.min_by("_n", "line_no").alias("_n")))
+    named = named.join(first, "file_path", "left")
+    cols = F.coalesce(F.col("header"), F.transform(
+        F.sequence(F.lit(0), F.coalesce(F.col("_n"), F.lit(1)) - 1),
+        lambda i: F.concat(F.lit("_c"), i.cast("string"))))
+    exploded = named.select("target_name", "file_name", F.posexplode(cols).alias("_pos", "column_name"))
+    return exploded.groupBy("target_name", "column_name").agg(
+        F.min(F.struct("file_name", "_pos")).alias("_first"))
+
+
+def csv_value(column: str):
+    """A record's value for one target column: by header name, or by position
+    in files without a header. Expects ``header`` and ``_fields``. Source names
+    never become columns on the way, so they cannot replace the loader's own."""
+    position = F.when(F.col("header").isNotNull(), F.array_position("header", F.lit(column)).cast("int"))
+    if column.startswith("_c") and column[2:].isdigit():
+        position = position.otherwise(F.lit(int(column[2:]) + 1))
+    return empty_as_null(F.when(position > 0, F.try_element_at(F.col("_fields"), position)))
+
+
+def csv_rows(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """CSV records with their file's ``header`` and their own ``_fields``."""
+    return (csv_records(files, lines).join(csv_headers(files, lines), "file_path", "left")
+            .withColumn("_fields", record_fields(F.col("text"), F.col("delimiter"))))
+
+
 def field_count_issues(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Records whose field count differs from the file's expected count: the
     header's, or for files without one, the first record's."""
@@ -227,15 +260,17 @@ def parse_products(records: DataFrame) -> DataFrame:
 
 def content_fingerprints(files: DataFrame, lines: DataFrame, parquet_rows: DataFrame) -> DataFrame:
     """A per-file fingerprint of content: text files line for line, Parquet
-    files as a multiset of rows. Two independent 64-bit hashes per item are
+    files as a multiset of rows. A 64-bit and a 32-bit hash per item are
     summed (order-free, so partial aggregation applies) with the item count."""
     text = (files.where(F.col("reader").isin("CSV", "JSON"))
             .join(lines, ["dir_path", "file_name"])
             .select("file_path", F.xxhash64("line_no", "line").alias("_h1"),
                     F.hash("line_no", "line").alias("_h2")))
-    value_cols = [c for c in parquet_rows.columns if c not in ("file_path", "schema_version")]
+    values = [F.col(c) for c in parquet_rows.columns if c not in ("file_path", "schema_version")]
+    # Hashes pass over NULLs, so each value's presence is hashed as well.
+    values += [v.isNull() for v in values]
     pq = (parquet_rows.join(files.where(F.col("reader") == "PARQUET").select("file_path"), "file_path")
-          .select("file_path", F.xxhash64(*value_cols).alias("_h1"), F.hash(*value_cols).alias("_h2")))
+          .select("file_path", F.xxhash64(*values).alias("_h1"), F.hash(*values).alias("_h2")))
     items = text.unionByName(pq)
     return items.groupBy("file_path").agg(
         F.count(F.lit(1)).alias("_n"),

@@ -94,29 +94,6 @@ def near_duplicates(records: DataFrame) -> DataFrame:
         .where((F.col("n_files") >= 2) & (F.col("n_variants") >= 2)))
 
 
-def bisect_rounds(verdicts: DataFrame, group_cols: list[str]) -> DataFrame:
-    """Simulate finding failing files in a group loaded by one scan: a scan
-    fails when any file in it fails, and a failing scan is split in halves.
-    Computed set-wise: a file's segment at round r is its index shifted right
-    by (depth - r); segments are evaluated with one aggregation per round
-    count (log2 of the group size), not by pairing files."""
-    w = Window.partitionBy(*group_cols).orderBy("file_name", "file_path")
-    idx = verdicts.withColumn("_i", F.row_number().over(w) - 1)
-    sizes = idx.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("group_size"))
-    idx = idx.join(sizes, group_cols).withColumn(
-        "_depth", F.ceil(F.log2(F.greatest(F.col("group_size"), F.lit(2)))).cast("int"))
-    rounds = idx.withColumn("_r", F.explode(F.sequence(F.lit(0), F.col("_depth"))))
-    rounds = rounds.withColumn("_seg", F.expr("shiftright(_i, _depth - _r)"))
-    seg = rounds.groupBy(*group_cols, "_r", "_seg").agg(F.max(F.col("failed").cast("int")).alias("_seg_fails"))
-    marked = rounds.join(seg, [*group_cols, "_r", "_seg"])
-    # A file stops being rescanned at the first round where its segment is clean.
-    per_file = marked.groupBy(*group_cols, "file_path", "failed", "group_size").agg(
-        F.min(F.when(F.col("_seg_fails") == 0, F.col("_r"))).alias("_clean_at"),
-        F.max("_r").alias("_last"))
-    return per_file.select(*group_cols, "file_path", "failed", "group_size",
-                           (F.coalesce(F.col("_clean_at"), F.col("_last")) + 1).cast("int").alias("scans"))
-
-
 # Column types a target may hold, narrow to wide; a file's column fits when
 # its inferred type is the target's or narrower in this chain.
 NUMERIC_CHAIN = ["INT", "BIGINT", "DOUBLE"]

@@ -88,17 +88,3 @@ def type_conflict_files(spark: SparkSession, folder: str) -> DataFrame:
     return conflicts.groupBy("file_path", "config_id", "target_name").agg(
         F.sort_array(F.collect_set(F.concat_ws(":", "column_name", "data_type", "target_type")))
         .alias("conflicts"))
-
-
-def bisect_failing_group(spark: SparkSession, folder: str) -> DataFrame:
-    """Per group of like files (one feed, one header): how many scans
-    halving a failing group takes before each file is cleared or isolated."""
-    from .loading import plan_run, _tables
-    t, run_id, now = _tables(spark, folder, None, None)
-    v = plan_run(t, run_id, now).verdicts
-    headers = ct.csv_headers(v.where((F.col("reader") == "CSV") & F.col("delimiter").isNotNull()), t.lines)
-    grouped = v.join(headers, "file_path", "left").withColumn(
-        "schema_key", F.coalesce(F.array_join("header", "|"), F.col("reader"), F.lit("?")))
-    return ins.bisect_rounds(grouped, ["config_id", "schema_key"])
-
-

@@ -109,24 +109,6 @@ def _success_csv_append(p: RunPlan) -> DataFrame:
             .where((F.col("reader") == "CSV") & (F.col("mode") == "APPEND")))
 
 
-def union_columns(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """Per target: every column its CSV files carry, ordered by first
-    appearance (file name order, then header order); headerless files
-    contribute ``_c0``, ``_c1``... by position."""
-    headers = ct.csv_headers(files, lines)
-    named = files.join(headers, "file_path", "left")
-    first = (ct.csv_records(files.where(~F.col("has_header")), lines)
-             .withColumn("_n", F.size(ct.split_fields(F.col("text"), F.col("delimiter"))))
-             .groupBy("file_path").agg(F.min_by("_n", "line_no").alias("_n")))
-    named = named.join(first, "file_path", "left")
-    cols = F.coalesce(F.col("header"), F.transform(
-        F.sequence(F.lit(0), F.coalesce(F.col("_n"), F.lit(1)) - 1),
-        lambda i: F.concat(F.lit("_c"), i.cast("string"))))
-    exploded = named.select("target_name", "file_name", F.posexplode(cols).alias("_pos", "column_name"))
-    return exploded.groupBy("target_name", "column_name").agg(
-        F.min(F.struct("file_name", "_pos")).alias("_first"))
-
-
 def sink_append_evolve(spark: SparkSession, folder: str) -> DataFrame:
     """Columns of APPEND CSV targets built from this run's files alone:
     first-appearance order, row counts and NULL counts (absent columns of a
@@ -135,7 +117,7 @@ def sink_append_evolve(spark: SparkSession, folder: str) -> DataFrame:
     t, run_id, now = _tables(spark, folder, None, None)
     p = plan_run(t, run_id, now)
     files = _success_csv_append(p)
-    cols = union_columns(files, t.lines)
+    cols = ct.csv_columns(files, t.lines)
     recs = ct.csv_records(files, t.lines).withColumn("_f", ct.record_fields(F.col("text"), F.col("delimiter")))
     headers = ct.csv_headers(files, t.lines)
     recs = recs.join(headers, "file_path", "left")
@@ -195,25 +177,14 @@ def resume_after_stop(spark: SparkSession, folder: str) -> DataFrame:
 
 # Execution ------------------------------------------------------------------------
 
-def csv_value(column: str):
-    """A record's value for one target column: by header name, or by position
-    in files without a header. Source names never become columns on the way,
-    so they cannot replace the loader's own columns."""
-    position = F.when(F.col("header").isNotNull(), F.array_position("header", F.lit(column)).cast("int"))
-    if column.startswith("_c") and column[2:].isdigit():
-        position = position.otherwise(F.lit(int(column[2:]) + 1))
-    return ct.empty_as_null(F.when(position > 0, F.try_element_at(F.col("_fields"), position)))
-
-
 def target_rows(p: RunPlan, t: LoaderTables, target: str, reader: str, files: DataFrame,
                 spark: SparkSession) -> DataFrame:
     """The payload rows one target receives from its files, with lineage."""
     if reader == "CSV":
-        cols = [r["column_name"] for r in union_columns(files, t.lines)
+        cols = [r["column_name"] for r in ct.csv_columns(files, t.lines)
                 .orderBy("_first").select("column_name").collect()]
-        rows = (ct.csv_records(files, t.lines).join(ct.csv_headers(files, t.lines), "file_path", "left")
-                .withColumn("_fields", ct.record_fields(F.col("text"), F.col("delimiter"))))
-        payload = [(c, csv_value(c)) for c in cols]
+        rows = ct.csv_rows(files, t.lines)
+        payload = [(c, ct.csv_value(c)) for c in cols]
     elif reader == "JSON":
         recs = ct.json_records(files, t.lines)
         keys = [r[0] for r in recs.select(F.explode("keys").alias("k")).distinct().orderBy("k").collect()]

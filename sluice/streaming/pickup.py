@@ -39,11 +39,10 @@ def stream_landing_pickup(spark: SparkSession, t: LoaderTables, listing_stream:
         facts = ct.file_facts(files.where(F.col("action") == "LOAD"), t.lines, t.parquet_rows)
         verdicts = ld.file_verdicts(facts).cache()
         good = verdicts.where(~F.col("failed"))
-        recs = ct.bind_by_header(ct.csv_records(good, t.lines), ct.csv_headers(good, t.lines),
-                                 _columns(good, t))
-        rows = ld.with_lineage(recs, run_id, now)
-        cols = [c for c in _columns(good, t) if c not in LINEAGE_COLUMNS]
-        rows.select(*cols, *LINEAGE_COLUMNS).write.mode("overwrite").parquet(
+        columns = [r["column_name"] for r in ct.csv_columns(good, t.lines).orderBy("_first").collect()]
+        rows = ld.with_lineage(ct.csv_rows(good, t.lines), run_id, now)
+        payload = [ct.csv_value(c).alias(c) for c in columns if c not in LINEAGE_COLUMNS]
+        rows.select(*payload, *LINEAGE_COLUMNS).write.mode("overwrite").parquet(
             f"{out}/target/batch_id={batch_id}")
         audit = verdicts.select(
             "config_id", "file_path", F.when(F.col("failed"), "FAILED").otherwise("SUCCESS").alias("status"),
@@ -63,10 +62,3 @@ def stream_landing_pickup(spark: SparkSession, t: LoaderTables, listing_stream:
     return spark.read.schema("source_file_path STRING, records_loaded BIGINT, batch_id INT") \
         .parquet(f"{out}/loaded").select("source_file_path", "records_loaded")
 
-
-def _columns(files: DataFrame, t: LoaderTables) -> list[str]:
-    """Union of header names of the batch's files, in first-appearance order."""
-    headers = ct.csv_headers(files, t.lines).join(files.select("file_path", "file_name"), "file_path")
-    first = headers.select("file_name", F.posexplode("header").alias("pos", "name")).groupBy("name").agg(
-        F.min(F.struct("file_name", "pos")).alias("o"))
-    return [r["name"] for r in first.orderBy("o").collect()]
