@@ -32,7 +32,7 @@ class SeedIndex:
 
     def __init__(self, items: list[tuple[int, str]]):
         self.hasher = WordHasher()
-        known = [(i, w) for i, t in items if len(w := self.hasher(encoded(t or ""))[0]) >= LEAST_WORDS]
+        known = [(i, w) for i, t in items if len(w := self.hasher(encoded((t or "").lower()))[0]) >= LEAST_WORDS]
         self.ids = [i for i, _ in known]
         self.items = [w for _, w in known]
         self.seeds = []
@@ -49,7 +49,7 @@ class SeedIndex:
     def leaks(self, texts: list[str]) -> list[tuple[int, int, int, int, float]]:
         """(text number, item id, first word, words, agreement) of each leak."""
         found = []
-        for number, words, begins in joined_documents(texts, self.hasher):
+        for number, words, begins in joined_documents([t.lower() for t in texts], self.hasher):
             best: dict[tuple[int, int], tuple[int, int, float]] = {}
             for i, shift, doc in self.lined_up(words, begins):
                 start, end = begins[doc], begins[doc + 1] - 1
