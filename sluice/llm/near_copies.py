@@ -220,21 +220,27 @@ def tile_pairs(rows: DataFrame, through_hubs: bool) -> DataFrame:
                     yield passing(own, first[own] + k)
                 held = rows.slice(first[-1], min(HUBS, len(rows) - first[-1]))
             else:
-                own, back = index[fresh:], 1
+                # Rows of one component stand in runs; a row skips the runs of its own.
+                runs = np.where(np.concatenate(([True], owners[1:] != owners[:-1])), index, 0)
+                before = np.maximum.accumulate(runs) - 1
+                own = index[fresh:]
+                other = own - 1
                 while len(own):
-                    own = own[own - back >= first[own]]
-                    own = own[WHOLE * sizes[own - back] >= PART * sizes[own]]
+                    inside = other >= first[own]
+                    own, other = own[inside], other[inside]
+                    other = np.where(owners[other] == owners[own], before[other], other)
+                    near = (other >= first[own]) & (WHOLE * sizes[other] >= PART * sizes[own])
+                    own, other = own[near], other[near]
                     for start in range(0, len(own), 100_000):
-                        part = own[start:start + 100_000]
-                        yield passing(part, part - back)
-                    back += 1
+                        yield passing(own[start:start + 100_000], other[start:start + 100_000])
+                    other = other - 1
                 similar = (index >= first[-1]) & (WHOLE * sizes >= PART * sizes[-1])
                 held = rows.filter(pa.array(similar))
 
     # Bands of sizes keep the sets of a tile comparable with its hubs.
     band = F.floor(F.log(F.col("size").cast("double")) / float(np.log(WHOLE / PART))) if through_hubs else F.lit(0)
     rows = rows.withColumn("tile", F.xxhash64("token", band.cast("long")))
-    order = ["tile", "set_key"] if through_hubs else ["tile", "size"]
+    order = ["tile", "set_key"] if through_hubs else ["tile", "size", "component"]
     return (rows.select("tile", "set_key", "size", "signature", "component").repartition("tile")
             .sortWithinPartitions(*order).mapInArrow(run, PAIR_SCHEMA))
 
