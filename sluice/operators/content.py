@@ -2,9 +2,8 @@
 
 Text files arrive as one row per physical line (``dir_path``, ``file_name``,
 ``line_no``, ``line``) and Parquet files as their rows keyed by ``file_path``.
-Every operator here joins content to the claimed files (a per-file table far
-smaller than the content) and aggregates per file with partial aggregation,
-so no file's lines are ever gathered into one row or one task.
+Counts are taken per file with partial aggregation and then joined to the
+claimed files; no file's lines are ever gathered into one row or one task.
 
 Record rules shared by all readers:
 * A trailing carriage return belongs to the line break and is dropped.
@@ -19,7 +18,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.joins import broadcast_if_small
 from ..functions.json_lines import json_object_keys
 from ..functions.text import (empty_as_null, record_fields, split_fields, strip_cr,
                               strip_whitespace)
@@ -39,7 +37,7 @@ def with_feed(files: DataFrame, registry: DataFrame) -> DataFrame:
         F.coalesce(F.col("header_flag"), F.lit(False)).alias("has_header"),
         reg.target_name().alias("target_name"),
         reg.write_mode("load_type").alias("mode"))
-    return files.join(broadcast_if_small(feeds), "config_id")
+    return files.join(feeds, "config_id")
 
 
 def file_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
@@ -71,29 +69,47 @@ def json_records(files: DataFrame, lines: DataFrame) -> DataFrame:
     return fl.withColumn("keys", json_object_keys(F.col("text")))
 
 
+def line_counts(lines: DataFrame) -> DataFrame:
+    """Per text file: non-empty lines, non-empty first lines, and lines that
+    are not blank. Counted where the lines lie, before any join."""
+    text = strip_cr("line")
+    return lines.groupBy("dir_path", "file_name").agg(
+        F.count_if(text != "").alias("_filled"),
+        F.count_if((text != "") & (F.col("line_no") == 1)).alias("_filled_first"),
+        F.count_if(strip_whitespace(text) != "").alias("_not_blank"))
+
+
+def object_counts(lines: DataFrame) -> DataFrame:
+    """Per text file: lines that are one complete JSON object. Only lines that
+    begin like an object reach the parser."""
+    text = strip_cr("line")
+    return (lines.where(strip_whitespace(text).startswith("{"))
+            .select("dir_path", "file_name", json_object_keys(text).alias("_keys"))
+            .groupBy("dir_path", "file_name").agg(F.count("_keys").alias("parsed_records")))
+
+
 def file_facts(files: DataFrame, lines: DataFrame, parquet_rows: DataFrame) -> DataFrame:
     """Per claimed file (with feed settings): reader, readable, records and,
-    for JSON, how many records parse as objects."""
-    text_files = files.where(F.col("reader").isin("CSV", "JSON"))
-    csv = (csv_records(text_files.where(F.col("reader") == "CSV"), lines)
-           .groupBy("file_path").agg(F.count(F.lit(1)).alias("_csv_records")))
-    js = (json_records(text_files.where(F.col("reader") == "JSON"), lines)
-          .groupBy("file_path")
-          .agg(F.count(F.lit(1)).alias("_json_records"),
-               F.count("keys").alias("parsed_records")))
-    pq = (parquet_rows.join(files.where(F.col("reader") == "PARQUET").select("file_path"), "file_path")
-          .groupBy("file_path").agg(F.count(F.lit(1)).alias("_pq_rows")))
-    out = (files.join(csv, "file_path", "left").join(js, "file_path", "left")
-           .join(pq, "file_path", "left"))
+    for JSON, how many records parse as objects.
+
+    Content is counted per file first and only the counts are joined. Spark
+    drops the counts, scans included, that a caller does not select."""
+    file = ["dir_path", "file_name"]
+    rows = parquet_rows.groupBy("file_path").agg(F.count(F.lit(1)).alias("_pq_rows"))
+    out = (files.join(line_counts(lines), file, "left").join(object_counts(lines), file, "left")
+           .join(rows, "file_path", "left"))
     readable = (F.when(F.col("reader").isNull(), False)
                 .when(F.col("reader") == "PARQUET", F.coalesce(F.col("_pq_rows") > 0, F.lit(False)))
                 .otherwise(True))
-    records = F.coalesce("_csv_records", "_json_records", "_pq_rows", F.lit(0)).cast("bigint")
+    records = F.coalesce(
+        F.when(F.col("reader") == "CSV", F.col("_filled") - F.when(F.col("has_header"), F.col("_filled_first")).otherwise(0))
+        .when(F.col("reader") == "JSON", F.col("_not_blank"))
+        .when(F.col("reader") == "PARQUET", F.col("_pq_rows")), F.lit(0)).cast("bigint")
     return (out.withColumn("readable", readable)
             .withColumn("records", F.when(readable, records))
             .withColumn("parsed_records",
                         F.when(F.col("reader") == "JSON", F.coalesce("parsed_records", F.lit(0))))
-            .drop("_csv_records", "_json_records", "_pq_rows"))
+            .drop("_filled", "_filled_first", "_not_blank", "_pq_rows"))
 
 
 def scan_by_format(facts: DataFrame) -> DataFrame:

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.joins import broadcast_if_small
 from ..functions.text import as_timestamp, strip_whitespace
 from ..schemas import AUDIT_COLUMNS
 from . import registry as reg
@@ -25,7 +24,7 @@ def distinct_rows(audit: DataFrame) -> DataFrame:
 def mark_file_level(audit: DataFrame, registry: DataFrame) -> DataFrame:
     """Adds ``file_level``: the row's source_path differs from the path stored
     for its feed (a NULL on either side never equals)."""
-    paths = broadcast_if_small(registry.select("config_id", F.col("source_path").alias("_feed_path")))
+    paths = registry.select("config_id", F.col("source_path").alias("_feed_path"))
     joined = audit.join(paths, "config_id", "left")
     return joined.withColumn(
         "file_level", ~F.coalesce(F.col("source_path") == F.col("_feed_path"), F.lit(False))

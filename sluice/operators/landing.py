@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.glob import glob_regex
-from ..functions.joins import broadcast_if_small
 from ..functions.text import as_timestamp, clean_dir, is_blank, strip_whitespace
 from . import registry as reg
 
@@ -38,7 +37,7 @@ def listed_files(entries: DataFrame) -> DataFrame:
 def discover_files(registry: DataFrame, dirs: DataFrame, entries: DataFrame) -> DataFrame:
     """Files (not subdirectories) directly inside a reachable directory of an
     active feed; one row per distinct path."""
-    wanted = broadcast_if_small(feed_dirs(registry, dirs))
+    wanted = feed_dirs(registry, dirs)
     files = entries.where(F.col("is_dir") == F.lit(False)).join(wanted, "dir_path", "left_semi")
     return listed_files(files)
 
@@ -53,7 +52,7 @@ def feeds_with_regex(registry: DataFrame, dirs: DataFrame) -> DataFrame:
 def match_file_pattern(registry: DataFrame, dirs: DataFrame, entries: DataFrame) -> DataFrame:
     """Every (feed, file) pair where the lower-cased name matches the feed's
     glob. A file may match several feeds."""
-    feeds = broadcast_if_small(
+    feeds = (
         feeds_with_regex(registry, dirs).select("config_id", F.col("path").alias("dir_path"), "name_regex"))
     files = discover_files(registry, dirs, entries)
     return (files.join(feeds, "dir_path")
@@ -118,7 +117,7 @@ def orphan_landing_files(registry: DataFrame, dirs: DataFrame, entries: DataFram
     ok = dirs.where(F.col("reachable") == F.lit(True)).select("dir_path")
     files = listed_files(entries.join(ok, "dir_path", "left_semi"))
     unclaimed = files.join(claimed.select("file_path"), "file_path", "left_anti")
-    feed_paths = broadcast_if_small(
+    feed_paths = (
         reg.check_source_paths(registry, dirs).where(F.col("path").isNotNull())
         .select(F.col("path").alias("dir_path")).distinct().withColumn("_fed", F.lit(True)))
     return (unclaimed.join(feed_paths, "dir_path", "left")

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.joins import broadcast_if_small
 from ..operators import history as hist
 from ..operators import registry as reg
 from ..sources.tables import read_tables
@@ -97,7 +96,7 @@ def list_target_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Tables existing in each schema active feeds write to; a schema never
     written lists as empty rather than failing."""
     t = read_tables(spark, folder)
-    schemas = broadcast_if_small(reg.distinct_target_schemas(t.registry))
+    schemas = reg.distinct_target_schemas(t.registry)
     return (existing_tables(t.target_rows).join(schemas, ["target_catalog", "target_schema"])
             .select("target_catalog", "target_schema", "table_name").distinct())
 

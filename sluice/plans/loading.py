@@ -46,9 +46,22 @@ class RunPlan:
     audit: DataFrame        # the run's audit rows (RUN_COLUMNS)
 
 
-def plan_run(t: LoaderTables, run_id: str, now) -> RunPlan:
+def first_live_feed(outcomes: DataFrame):
+    """The lowest feed that has files to load."""
+    return outcomes.where(F.col("outcome") == "NONE").agg(F.min("config_id")).first()[0]
+
+
+def plan_run(t: LoaderTables, run_id: str, now, choose_feed=None) -> RunPlan:
+    """Decide a run. ``choose_feed`` maps the feeds' outcomes to the one feed
+    to load. Claims are still settled among all feeds, so a lower id that also
+    matches a file keeps it, but content is read for the chosen feed alone."""
     claimed = claimed_files(t)
     outcomes = materialize(land.classify_feed_outcomes(t.registry, t.dirs, claimed))
+    feeds = reg.active_feeds(t.registry)
+    if choose_feed is not None:
+        chosen = F.col("config_id") == F.lit(choose_feed(outcomes))
+        claimed, outcomes, feeds = claimed.where(chosen), outcomes.where(chosen), feeds.where(chosen)
+        t = with_lines_of(t, [r[0] for r in claimed.select("dir_path").distinct().collect()])
     live = outcomes.where(F.col("outcome") == "NONE").select("config_id")
     decided = materialize(ct.with_feed(land.skip_processed(claimed, t.audit), t.registry)
                           .join(live, "config_id", "left_semi"))
@@ -56,10 +69,16 @@ def plan_run(t: LoaderTables, run_id: str, now) -> RunPlan:
     verdicts = materialize(ld.file_verdicts(facts))
     file_rows = ld.file_outcomes(decided, verdicts).join(
         decided.select("file_path", "file_name"), "file_path")
-    audit = ld.run_outcomes(reg.active_feeds(t.registry), outcomes, file_rows)
+    audit = ld.run_outcomes(feeds, outcomes, file_rows)
     return RunPlan(run_id, now, decided, verdicts, outcomes, file_rows, audit)
 
 
+def with_lines_of(t: LoaderTables, directories: list[str]) -> LoaderTables:
+    """The tables with only these directories' lines; a feed has one directory,
+    and the filter reaches the scan."""
+    return replace(t, lines=t.lines.where(F.col("dir_path").isin(directories)))
+
+
 def _tables(spark, folder, run_id, now):
     t = read_tables(spark, folder)
     return t, (run_id or default_run_id(t)), (now if now is not None else listing_time(t))
@@ -206,16 +225,18 @@ def execute_run(spark: SparkSession, t: LoaderTables, p: RunPlan, wh: Warehouse,
     """Write every target, then the audit rows, then return the run's rows."""
     ok = p.file_rows.where(F.col("status") == "SUCCESS").where(F.col("records_written") > 0).select("file_path")
     loading = p.verdicts.join(ok, "file_path", "left_semi").cache()
-    groups = [(r["target_name"], r["reader"], r["mode"]) for r in
-              loading.groupBy("target_name", "reader", "mode").agg(F.min("config_id").alias("first"))
-              .orderBy("first").collect()]
+    found = (loading.groupBy("target_name", "reader", "mode")
+             .agg(F.min("config_id").alias("first"), F.collect_set("dir_path").alias("directories"))
+             .orderBy("first").collect())
+    directories = {(r["target_name"], r["reader"], r["mode"]): r["directories"] for r in found}
+    groups = list(directories)
 
     def write(group):
         """Write one group of like files; returns the error if it fails."""
         target, reader, mode = group
         try:
             files = loading.where((F.col("target_name") == target) & (F.col("reader") == reader) & (F.col("mode") == mode))
-            rows = target_rows(p, t, target, reader, files, spark)
+            rows = target_rows(p, with_lines_of(t, directories[group]), target, reader, files, spark)
             wh.ensure_namespace(target)
             if mode == "OVERWRITE":
                 wh.replace(target, rows)
@@ -282,17 +303,7 @@ def ingest_feed(spark: SparkSession, folder: str, config_id=None, run_id: str |
     t, run_id, now = _tables(spark, folder, run_id or str(uuid.uuid4()), now)
     wh = Warehouse(spark, warehouse_root or fresh_folder(spark, "warehouse"))
     t = with_ledger(t, wh)
-    # Claims are decided against every active feed, so a lower id that also
-    # matches a file keeps it; only this feed's share is then loaded.
-    p_all = plan_run(t, run_id, now)
-    if config_id is None:
-        config_id = p_all.feed_outcomes.where(F.col("outcome") == "NONE").agg(F.min("config_id")).first()[0]
-
-    def keep(df):
-        return df.where(F.col("config_id") == F.lit(config_id))
-
-    p = RunPlan(run_id, now, keep(p_all.decided), keep(p_all.verdicts), keep(p_all.feed_outcomes),
-                keep(p_all.file_rows), keep(p_all.audit))
+    p = plan_run(t, run_id, now, first_live_feed if config_id is None else lambda outcomes: config_id)
     return execute_run(spark, t, p, wh)
 
 
