@@ -10,6 +10,7 @@ concurrently.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
@@ -23,6 +24,8 @@ from ..operators import loading as ld
 from ..operators import registry as reg
 from ..schemas import AUDIT_COLUMNS, LINEAGE_COLUMNS
 from ..session import fresh_folder, materialize
+from ..sources.landing_area import read_landing_area
+from ..sources.storage import perform_moves
 from ..sources.tables import LoaderTables, read_tables
 from ..sources.warehouse import Warehouse
 from .content import claimed_with_feed, decided_with_feed, default_run_id
@@ -61,7 +64,7 @@ def plan_run(t: LoaderTables, run_id: str, now, choose_feed=None) -> RunPlan:
     if choose_feed is not None:
         chosen = F.col("config_id") == F.lit(choose_feed(outcomes))
         claimed, outcomes, feeds = claimed.where(chosen), outcomes.where(chosen), feeds.where(chosen)
-        t = with_lines_of(t, [r[0] for r in claimed.select("dir_path").distinct().collect()])
+        t = with_content_of(t, [r[0] for r in claimed.select("dir_path").distinct().collect()])
     live = outcomes.where(F.col("outcome") == "NONE").select("config_id")
     decided = materialize(ct.with_feed(land.skip_processed(claimed, t.audit), t.registry)
                           .join(live, "config_id", "left_semi"))
@@ -73,9 +76,9 @@ def plan_run(t: LoaderTables, run_id: str, now, choose_feed=None) -> RunPlan:
     return RunPlan(run_id, now, decided, verdicts, outcomes, file_rows, audit)
 
 
-def with_lines_of(t: LoaderTables, directories: list[str]) -> LoaderTables:
-    """The tables with only these directories' lines; a feed has one directory,
-    and the filter reaches the scan."""
+def with_content_of(t: LoaderTables, directories: list[str]) -> LoaderTables:
+    """The tables with only these directories' content; a feed has one
+    directory, and the filter reaches the scan."""
     return replace(t, lines=t.lines.where(F.col("dir_path").isin(directories)))
 
 
@@ -212,8 +215,13 @@ def target_rows(p: RunPlan, t: LoaderTables, target: str, reader: str, files: Da
         payload = [(k, F.col("_r").getField(k)) for k in keys] + [
             ("_corrupt_record", F.when(F.col("keys").isNull(), F.col("text")))]
     else:
-        rows = t.parquet_rows.join(files.select("file_path", "file_name", "config_id"), "file_path")
-        payload = [(c, F.col(c)) for c in t.parquet_rows.columns if c not in ("file_path", "schema_version")]
+        content = t.parquet_rows
+        if t.parquet_in is not None:
+            content = t.parquet_in([r[0] for r in files.select("dir_path").distinct().collect()])
+        names = [c for c in content.columns if c not in ("file_path", "schema_version")]
+        rows = (content.select("file_path", F.struct(*names).alias("_row"))
+                .join(files.select("file_path", "file_name", "config_id"), "file_path"))
+        payload = [(c, F.col("_row").getField(c)) for c in names]
     tagged = ld.with_lineage(rows, p.run_id, p.now)
     # Lineage columns replace same-named source columns.
     keep = [col.alias(name) for name, col in payload if name not in LINEAGE_COLUMNS]
@@ -236,7 +244,7 @@ def execute_run(spark: SparkSession, t: LoaderTables, p: RunPlan, wh: Warehouse,
         target, reader, mode = group
         try:
             files = loading.where((F.col("target_name") == target) & (F.col("reader") == reader) & (F.col("mode") == mode))
-            rows = target_rows(p, with_lines_of(t, directories[group]), target, reader, files, spark)
+            rows = target_rows(p, with_content_of(t, directories[group]), target, reader, files, spark)
             wh.ensure_namespace(target)
             if mode == "OVERWRITE":
                 wh.replace(target, rows)
@@ -307,6 +315,33 @@ def ingest_feed(spark: SparkSession, folder: str, config_id=None, run_id: str |
     return execute_run(spark, t, p, wh)
 
 
+def move_processed(t: LoaderTables, audit: DataFrame, now) -> DataFrame:
+    """Move a run's loaded files to their feeds' archive folders and its failed
+    ones to the error folders: file_path, destination, moved, error.
+
+    Destinations are stored before any file moves, so a task that runs again
+    finds its files moved already and moves nothing twice."""
+    files = (audit.join(t.registry.select("config_id", "archive_path", "error_path"), "config_id")
+             .join(t.entries.select(F.col("entry_path").alias("source_path")).distinct(), "source_path", "left_semi")
+             .where(F.col("status").isin("SUCCESS", "FAILED"))
+             .select(F.col("source_path").alias("file_path"), F.col("source_file").alias("file_name"),
+                     F.when(F.col("status") == "SUCCESS", F.col("archive_path")).otherwise(F.col("error_path")).alias("folder")))
+    return materialize(perform_moves(materialize(ld.plan_moves(files, "folder", now))))
+
+
+def ingest_landing_area(spark: SparkSession, registry: DataFrame, warehouse_root: str, run_id: str | None = None,
+                        now=None) -> DataFrame:
+    """One loader run over real storage: list the feeds' directories, load new
+    files into the warehouse, audit them and move them away. Returns the run's
+    audit rows. A file that cannot be moved stays and is skipped next time."""
+    now = now if now is not None else dt.datetime.now(dt.timezone.utc)
+    wh = Warehouse(spark, warehouse_root)
+    t = with_ledger(read_landing_area(spark, registry), wh)
+    audit = execute_run(spark, t, plan_run(t, run_id or str(uuid.uuid4()), now), wh)
+    move_processed(t, audit, now)
+    return audit
+
+
 def dry_run(spark: SparkSession, folder: str, run_id: str | None = None, now=None) -> DataFrame:
     """The audit rows a run would write, without writing or moving anything."""
     t, run_id, now = _tables(spark, folder, run_id, now)

@@ -2,13 +2,14 @@
 
 ``LoaderTables`` bundles the DataFrames every operator works on. They can come
 from stored tables (``read_tables``) or be built live from storage
-(``sluice.sources.storage``): the listing and the line content have the same
+(``sluice.sources.landing_area``): the listing and the line content have the same
 schema either way, so planning code never cares where they came from.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,6 +31,9 @@ class LoaderTables:
     parquet_rows: rows of landed Parquet files, keyed by ``file_path``.
     audit: the audit log of earlier runs.
     target_rows: grouped lineage of target tables, per file and run.
+    parquet_in: reads the Parquet rows of given directories with all columns,
+        where ``parquet_rows`` holds file paths only because feeds differ in
+        their columns.
     """
 
     registry: DataFrame
@@ -40,9 +44,7 @@ class LoaderTables:
     parquet_rows: DataFrame
     audit: DataFrame
     target_rows: DataFrame
-
-    def with_(self, **changes) -> "LoaderTables":
-        return replace(self, **changes)
+    parquet_in: Callable[[list[str]], DataFrame] | None = None
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
