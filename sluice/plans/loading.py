@@ -14,6 +14,7 @@ import datetime as dt
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +36,8 @@ from .params import listing_time
 RUN_COLUMNS = ["config_id", "source_name", "source_file", "source_path", "target_table", "load_type",
                "records_read", "records_written", "status", "error_message"]
 AUDIT_TABLE = "control.framework.audit_log"
+# Every run is entered here before it writes; one without audit rows was interrupted.
+RUNS_TABLE = "control.framework.runs"
 
 
 @dataclass
@@ -69,7 +72,10 @@ def plan_run(t: LoaderTables, run_id: str, now, choose_feed=None) -> RunPlan:
     decided = materialize(ct.with_feed(land.skip_processed(claimed, t.audit), t.registry)
                           .join(live, "config_id", "left_semi"))
     facts = ct.file_facts(decided.where(F.col("action") == "LOAD"), t.lines, t.parquet_rows)
-    verdicts = materialize(ld.file_verdicts(facts))
+    verdicts = ld.file_verdicts(facts)
+    if t.unaudited is not None:
+        verdicts = ld.resumed_verdicts(verdicts, t.unaudited, t.audit)
+    verdicts = materialize(verdicts)
     file_rows = ld.file_outcomes(decided, verdicts).join(
         decided.select("file_path", "file_name"), "file_path")
     audit = ld.run_outcomes(feeds, outcomes, file_rows)
@@ -232,7 +238,11 @@ def execute_run(spark: SparkSession, t: LoaderTables, p: RunPlan, wh: Warehouse,
                 parallelism: int = 8) -> DataFrame:
     """Write every target, then the audit rows, then return the run's rows."""
     ok = p.file_rows.where(F.col("status") == "SUCCESS").where(F.col("records_written") > 0).select("file_path")
-    loading = p.verdicts.join(ok, "file_path", "left_semi").cache()
+    loading = p.verdicts.join(ok, "file_path", "left_semi")
+    if "in_target" in loading.columns:
+        loading = loading.where(~F.col("in_target"))
+    loading = loading.cache()
+    wh.append(RUNS_TABLE, spark.range(1).select(F.lit(p.run_id).alias("run_id"), F.current_timestamp().alias("started_at")))
     found = (loading.groupBy("target_name", "reader", "mode")
              .agg(F.min("config_id").alias("first"), F.collect_set("dir_path").alias("directories"))
              .orderBy("first").collect())
@@ -285,10 +295,22 @@ def execute_run(spark: SparkSession, t: LoaderTables, p: RunPlan, wh: Warehouse,
 
 def with_ledger(t: LoaderTables, wh: Warehouse) -> LoaderTables:
     """The tables with the warehouse's own audit log added to the history, so
-    files that an earlier run loaded are skipped."""
-    if not wh.exists(AUDIT_TABLE):
+    files that an earlier run loaded are skipped, and with the rows that
+    interrupted runs wrote but never audited."""
+    if wh.exists(AUDIT_TABLE):
+        t = replace(t, audit=t.audit.unionByName(wh.read(AUDIT_TABLE), allowMissingColumns=True))
+    if not wh.exists(RUNS_TABLE):
         return t
-    return replace(t, audit=t.audit.unionByName(wh.read(AUDIT_TABLE), allowMissingColumns=True))
+    interrupted = [r["run_id"] for r in wh.read(RUNS_TABLE).join(t.audit, "run_id", "left_anti").select("run_id").collect()]
+    if not interrupted:
+        return t
+    targets = [r[0] for r in reg.active_feeds(t.registry).select(reg.target_name()).distinct().collect()]
+    # Files of one run hold one run id, so the filter passes over all others.
+    left = [wh.read(name).where(F.col("_run_id").isin(interrupted))
+            .groupBy(F.col("_run_id").alias("run_id"), F.col("_config_id").alias("config_id"),
+                     F.col("_source_file_path").alias("source_file_path")).agg(F.count("*").alias("row_count"))
+            for name in targets if wh.exists(name)]
+    return replace(t, unaudited=reduce(DataFrame.unionByName, left)) if left else t
 
 
 def ingest_all(spark: SparkSession, folder: str, run_id: str | None = None, now=None,

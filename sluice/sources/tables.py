@@ -34,6 +34,7 @@ class LoaderTables:
     parquet_in: reads the Parquet rows of given directories with all columns,
         where ``parquet_rows`` holds file paths only because feeds differ in
         their columns.
+    unaudited: like ``target_rows``, for runs that stopped before their audit.
     """
 
     registry: DataFrame
@@ -45,6 +46,7 @@ class LoaderTables:
     audit: DataFrame
     target_rows: DataFrame
     parquet_in: Callable[[list[str]], DataFrame] | None = None
+    unaudited: DataFrame | None = None
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -169,6 +169,35 @@ def test_second_run_loads_nothing_and_failures_stay_apart(spark, tables):
     assert wh.read("lake.raw.odd_names").count() == 1 and wh.read("lake.raw.mixed").count() == 3
 
 
+def test_run_after_an_interrupted_one_repeats_no_rows(spark, tables):
+    feeds = [feed(1, "A", "a*.csv", "CSV", "PIPE", True, f"{L}/a", "resumed", "APPEND")]
+    files = {(f"{L}/a", "a1.csv"): ["k", "1", "2"], (f"{L}/a", "a2.csv"): ["k", "3"]}
+    t = small_landing(spark, tables, feeds, files)
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-", dir="/tmp"))
+    plain_append = wh.append
+
+    def stop_before_audit(target, rows):
+        if target.endswith("audit_log"):
+            raise KeyboardInterrupt
+        plain_append(target, rows)
+
+    wh.append = stop_before_audit
+    with pytest.raises(KeyboardInterrupt):
+        execute_run(spark, t, plan_run(t, "run-1", NOW), wh)
+    wh.append = plain_append
+    assert wh.read("lake.raw.resumed").count() == 3
+
+    # One file has grown since, so only a part of it is in the target; one is new.
+    files[f"{L}/a", "a2.csv"] = ["k", "3", "4"]
+    files[f"{L}/a", "a3.csv"] = ["k", "5"]
+    t = with_ledger(small_landing(spark, tables, feeds, files), wh)
+    rows = by_path(execute_run(spark, t, plan_run(t, "run-2", NOW), wh))
+    assert {p[-6:]: (r["status"], r["records_written"]) for p, r in rows.items()} == {
+        "a1.csv": ("SUCCESS", 2), "a2.csv": ("FAILED", 0), "a3.csv": ("SUCCESS", 1)}
+    assert rows[f"{L}/a/a2.csv"]["error_message"].startswith("PARTLY_LOADED")
+    assert sorted(r["k"] for r in wh.read("lake.raw.resumed").collect()) == ["1", "2", "3", "5"]
+
+
 def test_append_refuses_numbers_that_do_not_fit(spark):
     wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-", dir="/tmp"))
     wh.append("lake.raw.numbers", spark.createDataFrame([(1,)], "n int"))
