@@ -198,7 +198,7 @@ def resume_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     APPEND file, whether to record success, repair or load."""
     t = read_tables(spark, folder)
     decided = decided_with_feed(t).where((F.col("action") == "LOAD") & (F.col("mode") == "APPEND"))
-    facts = ct.file_facts(decided, t.lines, t.parquet_rows).where("readable")
+    facts = ct.file_facts(decided, t.lines, t.parquet_rows)
     return ld.resume_decisions(facts, t.target_rows, t.audit).select(
         "config_id", "file_path", "records", "present", "decision")
 
