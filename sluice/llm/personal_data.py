@@ -34,11 +34,18 @@ DIGIT_WORDS = {"zero": "0", "one": "1", "two": "2", "three": "3", "four": "4", "
 _ODD = re.compile(f"[{HIDDEN}{''.join(LOOK_ALIKES)}٠-٩۰-۹०-९。！-～]")
 _DIGIT_WORD = "(?:" + "|".join(DIGIT_WORDS) + ")"
 _DIGIT_RUN = re.compile(rf"(?<![^\W_]){_DIGIT_WORD}(?:[ -]{_DIGIT_WORD}){{2,}}(?![^\W_])", re.IGNORECASE)
+# One or two spelled digits count only between digits, or as part of an IP address.
+_FEW_DIGITS = re.compile(rf"(?<=[0-9][ -]){_DIGIT_WORD}(?:[ -]{_DIGIT_WORD})?(?=[ -][0-9])", re.IGNORECASE)
+_IP_PART = f"(?:[0-9]{{1,3}}|{_DIGIT_WORD}(?:[ -]{_DIGIT_WORD})?)"
+_SPELLED_IP = re.compile(rf"(?<![^\W_]){_IP_PART}(?:\.{_IP_PART}){{3}}(?![^\W_])", re.IGNORECASE)
 _PLUS = re.compile(r"(?<![^\W_])plus (?=[0-9])", re.IGNORECASE)
 _MARKED = re.compile(r" ?[\[({<] ?(at|dot) ?[\])}>] ?", re.IGNORECASE)
 _SPOKEN = re.compile(r"(?<=[A-Za-z0-9]) at (?=[A-Za-z0-9-]+(?: dot [A-Za-z0-9-]+)+)|"
                      r"(?<=[A-Za-z0-9]) dot (?=[A-Za-z0-9])", re.IGNORECASE)
 
+# What a lower-case text holds wherever one of the patterns above but _ODD matches.
+_HINT = re.compile(rf"dot|plus [0-9]|[\[({{<] ?at ?[\])}}>]|{_DIGIT_WORD}[ .-](?:[0-9]|{_DIGIT_WORD})|[0-9]\.{_DIGIT_WORD}")
+
 
 def passes_luhn(digits: str) -> bool:
     total = sum(map(int, digits[-1::-2]))
@@ -122,17 +129,18 @@ def _spelled_digits(match: re.Match) -> str:
     return "".join(DIGIT_WORDS[w.lower()] for w in re.findall(r"[^ -]+", match[0]))
 
 
+def _spelled_ip(match: re.Match) -> str:
+    return re.sub(r"[a-z]+[ -]?", lambda m: DIGIT_WORDS[m[0].rstrip(" -")], match[0].lower())
+
+
 def normalise(text: str) -> Normalised | None:
     """The text without disguises, or None if nothing looks disguised."""
-    odd = not text.isascii() and _ODD.search(text)
-    lower = text.lower()
-    signs = "dot" in lower
-    spelled = any(w in lower for w in DIGIT_WORDS) and _DIGIT_RUN.search(text)
-    if not (odd or signs or spelled):
+    if not (not text.isascii() and _ODD.search(text) or _HINT.search(text.lower())):
         return None
     found = Normalised(text, list(range(len(text))), list(range(1, len(text) + 1)))
-    for pattern, replace in ((_ODD, _plain_character), (_DIGIT_RUN, _spelled_digits), (_PLUS, lambda m: "+"),
-                             (_MARKED, _marked_sign), (_SPOKEN, _spoken_sign)):
+    for pattern, replace in ((_ODD, _plain_character), (_DIGIT_RUN, _spelled_digits),
+                             (_FEW_DIGITS, _spelled_digits), (_PLUS, lambda m: "+"), (_MARKED, _marked_sign),
+                             (_SPOKEN, _spoken_sign), (_SPELLED_IP, _spelled_ip)):
         found = found.rewrite(pattern, replace)
     return found if found.text != text else None
 

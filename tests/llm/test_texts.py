@@ -50,6 +50,10 @@ def test_plain_and_disguised_personal_data():
     assert found("jo [at] mail (dot) example dot org")[1] == [("email", "jo [at] mail (dot) example dot org")]
     assert found("+1 ２３４ 555-０１２３")[1] == [("phone", "+1 ２３４ 555-０１２３")]
     assert found("we met at noon, one or two of us")[1] == []
+    for kind, disguised in (("email", "jane [at] example.org"), ("phone", "plus 44 20 7946 0958"), ("phone", "+44 20 seven nine 46 0958"),
+                            ("ip", "one nine two dot one six eight dot one dot one"), ("ip", "10.one two.0.four")):
+        assert found(f"reach {disguised}, or not")[1] == [(kind, disguised)]
+    assert found("call +44 20 7946 0958 two times, or one 4539 1488 0343 6467")[1] == []
 
 
 def test_main_text_keeps_the_article_only():
