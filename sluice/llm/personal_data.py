@@ -147,14 +147,14 @@ def normalise(text: str) -> Normalised | None:
 
 def disguised_spans(text: str, plain: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
     """Further finds after undoing disguises, as source positions; those that
-    touch a plain find of the same kind are left out."""
+    lie inside a plain find of the same kind are left out."""
     normalised = normalise(text)
     if normalised is None:
         return []
     added = []
     for kind, a, b in plain_spans(normalised.text):
         start, end = normalised.starts[a], normalised.ends[b - 1]
-        if text[start:end] != normalised.text[a:b] and not any(k == kind and s < end and start < e for k, s, e in plain):
+        if text[start:end] != normalised.text[a:b] and not any(k == kind and s <= start and end <= e for k, s, e in plain):
             added.append((kind, start, end))
     return added
 

@@ -53,6 +53,10 @@ def test_plain_and_disguised_personal_data():
     for kind, disguised in (("email", "jane [at] example.org"), ("phone", "plus 44 20 7946 0958"), ("phone", "+44 20 seven nine 46 0958"),
                             ("ip", "one nine two dot one six eight dot one dot one"), ("ip", "10.one two.0.four")):
         assert found(f"reach {disguised}, or not")[1] == [(kind, disguised)]
+    # The plain form is only a part of these; the first and last have a Cyrillic o.
+    for part, whole in (("hn@example.com", "j\u043ehn@example.com"), ("smith@example.com", "john dot smith@example.com"),
+                        ("john@example.c", "john@example.c\u043em")):
+        assert found(f"mail {whole}") == ([("email", part)], [("email", whole)])
     assert found("call +44 20 7946 0958 two times, or one 4539 1488 0343 6467")[1] == []
 
 
