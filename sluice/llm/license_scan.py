@@ -9,6 +9,8 @@ notice that fills a quarter of its window is retrieved with a probability over
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -16,30 +18,69 @@ from pyspark.sql import DataFrame, SparkSession
 from sluice.llm.batches import column_text
 from sluice.llm.shingles import WHITE_SPACE, WordHasher, encoded, joined_documents, window_hashes
 
-# License names and the notices that declare them.
+_FREE = ("This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published by the "
+         "Free Software Foundation; either version {} of the License, or (at your option) any later version.")
+
+
+def _gnu_notices(title: str, short: str, version: str) -> list[str]:
+    """The standard header of a GNU license and the ways to name it."""
+    number = version.removesuffix(".0")
+    names = [f"{title} version {number}", f"{title} v{number}", f"{title} {version}", f"version {number} of the {title}",
+             f"{short} version {number}", f"{short} v{number}", f"{short} {version}"]
+    names += [f"{word} {short}v{number}" for word in ("the", "under", "GNU")]
+    return [_FREE.format("program", title, number), *names]
+
+
+def _creative_commons(short: str, title: str) -> list[str]:
+    return [f"CC {short} 4.0", f"Creative Commons {title} 4.0", f"Creative Commons {title} International 4.0"]
+
+
+# Licenses with their standard headers and the words that name them.
 NOTICES = {
-    "all-rights-reserved": "All rights reserved.",
-    "mit": "Released under the MIT License.",
-    "mit-licensed": "Licensed under the MIT License.",
-    "apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "gpl-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "gpl-2.0": "This work is licensed under the GNU General Public License, version 2.",
-    "lgpl-3.0": "Licensed under the GNU Lesser General Public License, version 3.",
-    "agpl-3.0": "Licensed under the GNU Affero General Public License, version 3.",
-    "mpl-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-    "bsd-3-clause": "Redistribution and use in source and binary forms, with or without modification, are permitted",
-    "cc-by-nc-4.0": "Licensed under CC BY-NC 4.0.",
-    "cc-by-4.0": "Licensed under CC BY 4.0.",
-    "cc-by-sa-4.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
-    "cc0-1.0": "To the extent possible under law, the author has waived all copyright and related or neighboring rights",
+    "all-rights-reserved": ["All rights reserved."],
+    "mit": ["MIT License", "MIT licensed", "licensed under MIT", "released under MIT",
+            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+            "documentation files (the \"Software\"), to deal in the Software without restriction"],
+    "apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0", "Apache License v2.0",
+                   "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
+                   "compliance with the License. You may obtain a copy of the License at"],
+    "gpl-3.0": _gnu_notices("General Public License", "GPL", "3.0"),
+    "gpl-2.0": _gnu_notices("General Public License", "GPL", "2.0"),
+    "lgpl-3.0": _gnu_notices("Lesser General Public License", "LGPL", "3.0"),
+    "lgpl-2.1": _gnu_notices("Lesser General Public License", "LGPL", "2.1"),
+    "agpl-3.0": _gnu_notices("Affero General Public License", "AGPL", "3.0"),
+    "mpl-2.0": ["Mozilla Public License, v. 2.0", "Mozilla Public License version 2.0", "Mozilla Public License 2.0", "MPL 2.0",
+                "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
+    "bsd": ["Redistribution and use in source and binary forms, with or without modification, are permitted", "BSD License"],
+    "bsd-3-clause": ["BSD 3-Clause", "3-Clause BSD"],
+    "bsd-2-clause": ["BSD 2-Clause", "2-Clause BSD"],
+    "cc-by-4.0": _creative_commons("BY", "Attribution"),
+    "cc-by-sa-4.0": _creative_commons("BY-SA", "Attribution-ShareAlike"),
+    "cc-by-nd-4.0": _creative_commons("BY-ND", "Attribution-NoDerivatives"),
+    "cc-by-nc-4.0": _creative_commons("BY-NC", "Attribution-NonCommercial"),
+    "cc-by-nc-sa-4.0": _creative_commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    "cc-by-nc-nd-4.0": _creative_commons("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+    "cc0-1.0": ["CC0 1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights"],
 }
+# Full texts, one file for each license.
+TEXTS = Path(__file__).parent / "licenses"
 BANDS = 32
 # Windows advance by half their size; the smallest has twice this many words.
 STEP = 4
 CONTAINMENT = 0.9
+# Licenses of one family share over nine tenths of their long texts.
+LONG, LONG_CONTAINMENT = 1_000, 0.95
 _FACTORS = np.random.default_rng(11).integers(0, 1 << 31, BANDS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
-# Punctuation separates words as white space does.
-SEPARATORS = WHITE_SPACE + b".,;:()\"'"
+# Punctuation and comment signs separate words as white space does.
+SEPARATORS = WHITE_SPACE + b".,;:()\"'-*#/<>[]`"
+
+
+def known_notices() -> dict[str, list[str]]:
+    """NOTICES together with the full license texts."""
+    notices = {name: list(texts) for name, texts in NOTICES.items()}
+    for path in sorted(TEXTS.glob("*.txt")):
+        notices.setdefault(path.stem, []).append(path.read_text(encoding="utf-8"))
+    return notices
 
 
 def word_pairs(hashes: np.ndarray) -> np.ndarray:
@@ -61,10 +102,11 @@ def signatures(pairs: np.ndarray) -> list[np.ndarray]:
 class NoticeIndex:
     """Templates by their MinHash values."""
 
-    def __init__(self, notices: dict[str, str]):
+    def __init__(self, notices: dict[str, list[str]]):
         self.hasher = WordHasher(SEPARATORS)
-        self.names = list(notices)
-        self.pairs = [word_pairs(self.hasher(encoded(t))[0]) for t in notices.values()]
+        self.names = [name for name, texts in notices.items() for _ in texts]
+        self.pairs = [word_pairs(self.hasher(encoded(t))[0]) for texts in notices.values() for t in texts]
+        self.distinct = [np.unique(p) for p in self.pairs]
         self.lengths = [len(p) + 1 for p in self.pairs]
         self.known = []
         signed = [[values.min() for values in signatures(p)] for p in self.pairs]
@@ -90,7 +132,7 @@ class NoticeIndex:
                 windows = [np.minimum(s, np.concatenate([s[1:], s[-1:]])) for s in steps]
                 for window, template in self.retrieve(windows):
                     if step // 2 < self.lengths[template] <= step or step == STEP and self.lengths[template] <= step:
-                        self.verify(pairs, window * step, 2 * step, template, found)
+                        self.verify(pairs, begins, window * step, 2 * step, template, found)
                 if step >= max(self.lengths):
                     break
                 steps, step = [w[::2] for w in windows], 2 * step
@@ -110,26 +152,42 @@ class NoticeIndex:
                 agreeing.update((int(w), int(t)) for t in templates[a:b])
         return agreeing
 
-    def verify(self, pairs: np.ndarray, start: int, size: int, template: int, found: dict) -> None:
-        """Add the notice if the window holds enough of its word pairs."""
-        wanted, length = self.pairs[template], len(self.pairs[template])
-        window = pairs[start:start + size]
-        hits = np.flatnonzero(np.isin(window, wanted))
-        if len(hits) < CONTAINMENT * length:
+    def verify(self, pairs: np.ndarray, begins: np.ndarray, start: int, size: int, template: int, found: dict) -> None:
+        """Add each place in the window that holds enough of the notice's word pairs."""
+        wanted, length = self.distinct[template], len(self.pairs[template])
+        least = (LONG_CONTAINMENT if length >= LONG else CONTAINMENT) * len(wanted)
+        hits = start + np.flatnonzero(np.isin(pairs[start:start + size], wanted))
+        if len(hits) < least:
             return
-        for first in hits:
-            own = pairs[start + first:start + first + length]
-            share = len(np.intersect1d(own, wanted)) / len(np.unique(wanted))
-            if share >= CONTAINMENT:
-                at = start + int(first)
-                found[template, at] = (self.names[template], at, length + 1, share)
-                return
+        # A notice ends where its document ends, before the gap word.
+        limits = begins[np.searchsorted(begins, hits, side="right")] - 1
+        ends = np.minimum(hits + length, limits)
+        counts = np.searchsorted(hits, ends) - np.arange(len(hits))
+        likely = np.flatnonzero(counts >= least)
+        places, k = hits[likely], 0
+
+        def held(i: int) -> int:
+            return len(np.intersect1d(pairs[hits[i]:ends[i]], wanted))
+
+        while k < len(likely):
+            best, most = likely[k], held(likely[k])
+            if most < least:
+                # Each step to the right adds one pair at most.
+                k = int(np.searchsorted(places, places[k] + np.ceil(least - most)))
+                continue
+            near = likely[k:np.searchsorted(places, places[k] + length - least + 1)]
+            fullest = near[counts[near].argmax()] if len(near) else best
+            if held(fullest) > most:
+                best, most = fullest, held(fullest)
+            at = int(hits[best])
+            found[template, at] = (self.names[template], at, int(min(length + 1, limits[best] - at)), most / len(wanted))
+            k = int(np.searchsorted(places, ends[best]))
 
     @staticmethod
     def without_overlaps(found: list[tuple[str, int, int, float]]) -> list[tuple[str, int, int, float]]:
-        """Of notices that overlap, the best contained and longest stays."""
+        """Of notices that overlap, the one with most words found stays."""
         chosen: list[tuple[str, int, int, float]] = []
-        rank = lambda x: (x[3], x[2])
+        rank = lambda x: (x[3] * x[2], x[3])
         for one in sorted(found, key=lambda x: (x[1], x[0])):
             while chosen and one[1] < chosen[-1][1] + chosen[-1][2] and rank(one) > rank(chosen[-1]):
                 chosen.pop()
@@ -138,14 +196,14 @@ class NoticeIndex:
         return chosen
 
 
-def scan_licenses(docs: DataFrame, notices: dict[str, str] | None = None) -> DataFrame:
+def scan_licenses(docs: DataFrame, notices: dict[str, list[str]] | None = None) -> DataFrame:
     """One row for each notice in a document: doc_id, license, first_word,
     n_words, containment.
 
     NULL and empty texts have none; repeated rows are reported as often as
     they occur. Notices need at least two words.
     """
-    notices = NOTICES if notices is None else notices
+    notices = known_notices() if notices is None else notices
 
     def search(batches):
         index = NoticeIndex(notices)

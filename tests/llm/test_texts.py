@@ -86,6 +86,29 @@ def test_license_and_leak_search():
     assert [(text, one) for text, one, *_ in leaks] == [(1, 5), (3, 5)]
 
 
+def test_reworded_notices_and_full_license_texts():
+    notices = license_scan.known_notices()
+    index = license_scan.NoticeIndex(notices)
+    for text, name in {
+        "Licensed under the GNU General Public License, version 3.": "gpl-3.0", "Our code is under the GPLv2 only": "gpl-2.0",
+        "# Foo is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General Public License as\n"
+        "# published by the Free Software Foundation, either version 3 of\n# the License, or (at your option) any later version.": "gpl-3.0",
+        "You may use this under the MIT License, see below": "mit", "Text: CC-BY-SA-4.0": "cc-by-sa-4.0",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation "
+        "files (the \"Software\"), to deal in the Software without restriction, including": "mit",
+    }.items():
+        assert [x[1] for x in index.scan(["before", text, "after"])] == [name], text
+    for path in license_scan.TEXTS.glob("*.txt"):
+        words = path.read_text().split()
+        words[len(words) // 2] = "changed"
+        found = max(index.scan(["one two", "It says: " + " ".join(words), "three"]), key=lambda x: x[3])
+        assert found[:3] == (1, path.stem, 2) and found[4] > 0.9
+        # Halves in two documents are no whole text.
+        halves = index.scan([" ".join(words[:len(words) // 2]), " ".join(words[len(words) // 2:])])
+        assert all(x[3] < 0.6 * len(words) for x in halves)
+    assert [x[2] for x in index.scan(["MIT License MIT License"])] == [0, 2]
+
+
 def test_codewords_decode_to_their_own_class():
     for n in (2, 4, 9):
         codes = language_id.codewords(n)
