@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from sluice.llm.batches import column_text, map_columns
 
 SMOOTHING = 1.0
+# Lines with this many characters a tag are prose, however long the others are.
+PROSE = 20
 # Elements whose text is never part of an article.
 SKIPPED = frozenset("script style noscript template title nav footer aside form button select textarea option datalist "
                     "dialog menu svg math iframe object canvas audio video".split())
@@ -184,7 +186,8 @@ def main_text(html: str) -> str:
     lines = inside or lines
     if not lines:
         return ""
-    high = high_cluster(smoothed_ratios(lines))
+    ratios = smoothed_ratios(lines)
+    high = high_cluster(ratios) | (ratios >= np.log1p(PROSE))
     weight: dict[int, int] = {}
     for line, chosen in zip(lines, high):
         for n in line.path if chosen else ():
@@ -193,9 +196,9 @@ def main_text(html: str) -> str:
     if roots:
         region = max(roots, key=lambda n: (weight[n], -n))
     else:
-        # The innermost container that still holds most of the chosen text.
-        most = max(weight.values(), default=0)
-        region = max((n for n, w in weight.items() if w >= 0.8 * most), default=0)
+        # The innermost container that holds all of the chosen text.
+        chosen_text = sum(len(line.text) for line, chosen in zip(lines, high) if chosen)
+        region = max((n for n, w in weight.items() if w == chosen_text), default=0)
     return "\n".join(x.text for x in lines if not region or region in x.path)
 
 

@@ -1,11 +1,12 @@
 """Operators over tables. All rows are made up for the tests."""
 
 import random
+import re
 
 import pytest
 
 import corpus_pipeline
-from sluice.llm import benchmark_leaks, exact_copies, language_id, near_copies, token_blocks, url_filter
+from sluice.llm import benchmark_leaks, exact_copies, language_id, main_text, near_copies, token_blocks, url_filter
 
 SCHEMA = "doc_id long, text string, lang string, kept string"
 
@@ -65,6 +66,12 @@ def test_languages_on_held_out_documents(spark, tables_dir):
     assert rows and sum(r["lang"] == r["lang_pred"] for r in rows) >= 0.95 * len(rows)
 
 
+def test_main_text_needs_no_article_element(spark, tables_dir):
+    pages = [r["html"] for r in spark.read.parquet(f"{tables_dir}/pages.parquet").collect() if r["html"]]
+    plain = [re.sub(r"(</?)(article|main)\b", r"\1div", page) for page in pages]
+    assert plain != pages and [main_text.main_text(p) for p in plain] == [main_text.main_text(p) for p in pages]
+
+
 @pytest.mark.parametrize("stage", corpus_pipeline.STAGES, ids=lambda s: s[0])
 def test_stages_take_empty_and_odd_tables(spark, tables_dir, stage):
     # One row lacks everything; one is repeated; one has no letters.

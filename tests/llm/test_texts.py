@@ -65,6 +65,12 @@ def test_main_text_keeps_the_article_only():
       <div class="ad">Buy this now</div><article><h1>Head &amp; tail</h1><p><b>First   words.<br><p>Yes.</p></article>
       <div id="comments"><article><p>A long comment by a reader of this page.</p></article></div><footer>&copy; us</footer>"""
     assert main_text.main_text(page) == "Head & tail\nFirst words.\nYes."
+    # Without an article element, text in front of the longest part and short sections stay.
+    words = "Words of a long paragraph that tells what happened, where and when. "
+    page = f"""<body><div class="menu">{words}</div><div><h1>Title</h1><p>Lead: {words}</p><div class="text"><p>{words * 9}</p><p>{words * 9}</p>
+      </div><div><p>Later: {words * 2}</p></div></div><footer>{words}</footer></body>"""
+    text = main_text.main_text(page).split("\n")
+    assert [line.split()[0] for line in text] == ["Title", "Lead:", "Words", "Words", "Later:"]
     assert main_text.main_text("") == main_text.main_text("<nav>only a menu</nav>") == ""
 
 
