@@ -80,9 +80,9 @@ def fit_languages(labelled: DataFrame, per_language: int = FIT_DOCUMENTS) -> Lan
     A hash of the text picks about ``per_language`` documents of each
     language. Their trigrams are counted on the executors; the driver gets at
     most one count for each language and trigram id. Rows without text or
-    lang are left out.
+    a known lang are left out.
     """
-    known = labelled.select("text", "lang").where("text IS NOT NULL AND lang IS NOT NULL")
+    known = labelled.select("text", "lang").where(f"text IS NOT NULL AND lang <> '{UNDETERMINED}'")
     sizes = {r["lang"]: r["n"] for r in known.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     if not sizes:
         return LanguageModel([], np.ones((0, 1)), np.zeros((GRAMS, 1)), np.zeros(1))
@@ -153,13 +153,21 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The rows of ``docs`` whose language can be told, all columns kept."""
+    """The rows of ``docs`` whose language can be told, all columns kept.
+
+    A model without languages tells none, so every text with letters stays.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
+    def kept(text: str | None) -> bool:
+        if not shared.value.languages:
+            return len(trigrams(text or "")) > 0
+        return predict(text, shared.value)[0] != UNDETERMINED
+
     def run(batches):
         for batch in batches:
             texts = batch.column(batch.schema.get_field_index("text")).to_pylist()
-            yield batch.filter(pa.array([predict(t, shared.value)[0] != UNDETERMINED for t in texts], pa.bool_()))
+            yield batch.filter(pa.array(list(map(kept, texts)), pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)
 

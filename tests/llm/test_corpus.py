@@ -81,6 +81,13 @@ def test_stages_take_empty_and_odd_tables(spark, tables_dir, stage):
         assert stage[1](spark, spark.createDataFrame(data, SCHEMA), tables_dir).count() <= len(data)
 
 
+@pytest.mark.parametrize("lang", [None, "und"])
+def test_unlabelled_documents_stay(spark, tables_dir, lang):
+    rows = [(1, "one two three", lang, "x"), (2, "123 !", lang, "x"), (3, None, lang, "x"), (4, "vier fünf", lang, "x")]
+    kept = corpus_pipeline.keep_known_languages(spark, spark.createDataFrame(rows, SCHEMA), tables_dir)
+    assert sorted(r["doc_id"] for r in kept.collect()) == [1, 4]
+
+
 def test_rules_and_vocabulary(spark):
     pages = spark.createDataFrame([(1, "http://www.example.com/en/1"), (2, "http://a.example.com/en/1"), (3, "http://x.org/casino"),
                                    (4, "http://x.org/casinos"), (5, None), (6, "http://cheap-pills.org/")], "page_id long, url string")
