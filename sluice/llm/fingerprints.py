@@ -11,10 +11,8 @@ same.
 from __future__ import annotations
 
 from functools import reduce
-from math import isqrt
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluice.llm.batches import column_text
@@ -27,8 +25,6 @@ EDGE = WINDOW - 2
 # words, each character.
 _UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
 WORD = rf"[{_UNSPACED}]|[^\s{_UNSPACED}]+"
-# The table is dealt into this many ranges of documents for each shuffle partition.
-RANGES_PER_PARTITION = 4
 
 
 def _let(value: Column, body) -> Column:
@@ -88,67 +84,8 @@ def likeness(left: Column, right: Column) -> Column:
     return F.when(left == right, 1.0).when((left == "") | (right == ""), 0.0).otherwise(2 * shared / (F.size(a) + F.size(b)))
 
 
-def _range_of(value: Column, borders: list[int]) -> Column:
-    """How many of the sorted borders a value reaches, searched in two steps."""
-    if not borders:
-        return F.lit(0)
-    width = isqrt(len(borders)) + 1
-    every, firsts = F.lit(np.array(borders)), F.lit(np.array(borders[::width]))
-    group = F.size(F.filter(firsts, lambda x: x <= value))
-    inside = F.size(F.filter(F.slice(every, (group - 1) * width + 1, F.lit(width)), lambda x: x <= value))
-    return F.when(group == 0, 0).otherwise((group - 1) * width + inside)
-
-
-def with_next_document(docs: DataFrame) -> DataFrame:
-    """Each document with its fingerprint, and the next one's text and fingerprint:
-    doc_id, text, next_text, fingerprint, next_fingerprint. The order is by descending
-    doc_id, and the first document follows the last.
-
-    The table is dealt into ranges of doc_ids. Each range also receives the document
-    that follows its last one, so no order over the whole table is needed. Documents
-    with equal doc_ids are ordered by text; NULL doc_ids come last.
-    """
-    spark = docs.sparkSession
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), column_text().alias("text"))
-    ranges = RANGES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    shares = [i / ranges for i in range(1, ranges)]
-    borders = rows.agg(F.percentile_approx("doc_id", shares, 100 * ranges)).first()[0]
-    rows = rows.withColumn("range", _range_of(F.col("doc_id"), sorted(set(borders or []))))
-    first = F.struct(F.col("doc_id").isNotNull().alias("known"), "doc_id")
-    heads = [(r["range"], r["head"]["doc_id"]) for r in
-             rows.groupBy("range").agg(F.max(first).alias("head")).orderBy(F.desc("range")).collect()]
-    # The first document of a range also goes to the range before it; the very first, to the last.
-    before = [(doc_id, heads[i - 1][0]) for i, (_, doc_id) in enumerate(heads)]
-    guests = spark.createDataFrame(before, "head long, before int")
-    guests = (rows.join(F.broadcast(guests), F.col("doc_id").eqNullSafe(F.col("head")))
-              .select("doc_id", "text", F.col("before").alias("range"), F.lit(True).alias("guest")))
-    in_order = Window.partitionBy("range").orderBy("guest", F.desc_nulls_last("doc_id"), "text")
-    rows = rows.withColumn("guest", F.lit(False)).unionByName(guests)
-    # Fingerprints are taken where the text has arrived, so they need not be shuffled.
-    return (rows.withColumn("next_text", F.lead("text").over(in_order)).withColumn("fingerprint", fingerprint(F.col("text")))
-            .withColumn("next_fingerprint", F.lead("fingerprint").over(in_order)).where(~F.col("guest")).drop("range", "guest"))
-
-
-def edited_likeness(docs: DataFrame) -> DataFrame:
-    """How alike the fingerprints of each document and of an edited version are.
-
-    The edited text has the last third of its characters replaced by the beginning of
-    the next document, in descending doc_id order. One row per document: doc_id,
-    n_chars, edited_sha256, fingerprint, edited_fingerprint, near_edited and near_next,
-    the likeness to the edited text and to the next document. NULL texts count as
-    empty, repeated rows stay repeated and an empty table gives an empty result.
-    """
-    n_chars = F.length("text")
-    third = F.floor(n_chars / 3).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), n_chars - third), F.substring("next_text", F.lit(1), third))
-    prints = with_next_document(docs).select(
-        "doc_id", n_chars.cast("long").alias("n_chars"), F.sha2(edited.cast("binary"), 256).alias("edited_sha256"),
-        "fingerprint", fingerprint(edited).alias("edited_fingerprint"), "next_fingerprint")
-    return prints.select(
-        *prints.columns[:-1], likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
-        likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"))
-
-
-def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
-    """Fingerprints of every document, of its edited version, and their likeness."""
-    return edited_likeness(spark.read.parquet(f"{folder}/documents.parquet"))
+def fingerprint_texts(docs: DataFrame) -> DataFrame:
+    """One row per document: doc_id, n_chars, fingerprint. NULL texts count as empty,
+    repeated rows stay repeated and an empty table gives an empty result."""
+    text = column_text()
+    return docs.select("doc_id", F.length(text).cast("long").alias("n_chars"), fingerprint(text).alias("fingerprint"))
