@@ -21,9 +21,9 @@ WINDOW = 8
 # This many blanks stand before and after the words, so that texts shorter than a
 # window have anchors too. Each window holds two words or more, if the text does.
 EDGE = WINDOW - 2
-# A word: characters without white space; in scripts that put no spaces between
-# words, each character.
-_UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+# A word: characters without white space; in scripts that put no spaces between words
+# (Thai, Lao, Burmese, Khmer, Chinese and Japanese), each character.
+_UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u2E80-\uA4CF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
 WORD = rf"[{_UNSPACED}]|[^\s{_UNSPACED}]+"
 
 
