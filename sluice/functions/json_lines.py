@@ -1,4 +1,4 @@
-"""Strict JSON Lines checks.
+"""Strict JSON Lines checks and types.
 
 Spark's JSON functions are lenient: they accept single quotes and ignore
 trailing text after the first value. A record counts as parseable only when
@@ -9,12 +9,13 @@ Arrow batches of lines (only lines of JSON feeds reach it).
 from __future__ import annotations
 
 import json
-
 import sys
+from functools import reduce
 
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -40,6 +41,62 @@ def json_object_keys(line: Column) -> Column:
     return _object_keys_udf(line)
 
 
+# Types of JSON values --------------------------------------------------------------
+
+# A type is a name (BOOLEAN, BIGINT, DOUBLE or STRING), a dict of field types, a list
+# with one element type, or None where only nulls were seen.
+
+def value_type(value):
+    """The type of one parsed JSON value."""
+    if isinstance(value, dict):
+        return {k: value_type(v) for k, v in value.items()}
+    if isinstance(value, list):
+        return [reduce(merged_type, map(value_type, value), None)]
+    if isinstance(value, bool):
+        return "BOOLEAN"
+    if isinstance(value, int):
+        return "BIGINT" if -(1 << 63) <= value < 1 << 63 else "STRING"
+    return None if value is None else "DOUBLE" if isinstance(value, float) else "STRING"
+
+
+def merged_type(a, b):
+    """The narrowest type that holds values of both. The order of merging never matters."""
+    if a is None or a == b:
+        return b
+    if b is None:
+        return a
+    if isinstance(a, dict) and isinstance(b, dict):
+        return {k: merged_type(a.get(k), b.get(k)) for k in sorted({*a, *b})}
+    if isinstance(a, list) and isinstance(b, list):
+        return [merged_type(a[0], b[0])]
+    return "DOUBLE" if "STRING" not in (a, b) and {str(a), str(b)} == {"BIGINT", "DOUBLE"} else "STRING"
+
+
+def type_ddl(kind) -> str:
+    """A type as Spark writes it. Objects whose fields differ in case only, and those
+    without fields, are kept as text."""
+    if isinstance(kind, dict):
+        if not kind or len({k.lower() for k in kind}) < len(kind):
+            return "STRING"
+        return "STRUCT<" + ", ".join(f"`{k.replace('`', '``')}`: {type_ddl(v)}" for k, v in kind.items()) + ">"
+    return f"ARRAY<{type_ddl(kind[0])}>" if isinstance(kind, list) else kind or "STRING"
+
+
+def object_type(lines: DataFrame) -> dict:
+    """The merged type of all lines (one text column) that are JSON objects. Each task
+    merges its own lines; the driver merges one small result of each."""
+    def merge(batches):
+        found = None
+        for batch in batches:
+            for text in batch.column(0).to_pylist():
+                if object_keys(text) is not None:
+                    found = merged_type(found, value_type(json.loads(text)))
+        if found is not None:
+            yield pa.RecordBatch.from_arrays([pa.array([json.dumps(found)])], names=["found"])
+
+    return reduce(merged_type, [json.loads(r[0]) for r in lines.mapInArrow(merge, "found string").collect()], None) or {}
+
+
 # Ship these helpers with the UDFs themselves, so Python workers need not
 # have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -62,6 +62,13 @@ def csv_headers(files: DataFrame, lines: DataFrame) -> DataFrame:
     return fl.select("file_path", names.alias("header"))
 
 
+def column_names(header) -> F.Column:
+    """Header names as column names: a blank or repeated one becomes ``_c`` and its
+    position, so no field is lost."""
+    return F.transform(header, lambda name, i: F.when(
+        (name == "") | (F.array_position(header, name) <= i), F.concat(F.lit("_c"), i.cast("string"))).otherwise(name))
+
+
 def json_records(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Records of JSON files (non-blank lines) with their top-level keys when
     the line is one complete JSON object (NULL keys: corrupt record)."""
@@ -138,7 +145,8 @@ def csv_columns(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Per target: every column its CSV files carry, ordered by first
     appearance (file name order, then header order); headerless files
     contribute ``_c0``, ``_c1``... by position."""
-    named = files.join(csv_headers(files, lines), "file_path", "left")
+    headers = csv_headers(files, lines).withColumn("header", column_names(F.col("header")))
+    named = files.join(headers, "file_path", "left")
     first = (csv_records(files.where(~F.col("has_header")), lines)
              .withColumn("_n", F.size(split_fields(F.col("text"), F.col("delimiter"))))
              .groupBy("file_path").agg(F.min_by("_n", "line_no").alias("_n")))
@@ -163,7 +171,8 @@ def csv_value(column: str):
 
 def csv_rows(files: DataFrame, lines: DataFrame) -> DataFrame:
     """CSV records with their file's ``header`` and their own ``_fields``."""
-    return (csv_records(files, lines).join(csv_headers(files, lines), "file_path", "left")
+    headers = csv_headers(files, lines).withColumn("header", column_names(F.col("header")))
+    return (csv_records(files, lines).join(headers, "file_path", "left")
             .withColumn("_fields", record_fields(F.col("text"), F.col("delimiter"))))
 
 
@@ -245,6 +254,18 @@ def infer_csv_types(files: DataFrame, lines: DataFrame) -> DataFrame:
                     F.coalesce("data_type", F.lit("STRING")).alias("data_type")))
 
 
+def value_types(rows: DataFrame, values: dict[str, F.Column]) -> dict[str, str]:
+    """The narrowest type that fits all of a column's values, for each named value of
+    the rows. Every check is a partial aggregate, so files combine in any order."""
+    checks = {(name, kind): F.bool_and(value.isNull() | check) for name, value in values.items()
+              for kind, check in _type_checks(value)}
+    found = rows.agg(*[c.alias(f"c{i}") for i, c in enumerate(checks.values())],
+                     *[F.count(v).alias(f"n{i}") for i, v in enumerate(values.values())]).first()
+    fits = dict(zip(checks, found))
+    filled = dict(zip(values, found[len(checks):]))
+    return {name: next((kind for kind, _ in _type_checks(F.lit("")) if filled[name] and fits[name, kind]), "STRING") for name in values}
+
+
 # Fields of a product record, read from a JSON object.
 PRODUCT_FIELDS = ["sku", "name", "price", "currency", "tags", "dims", "active",
                   "updated_at", "brand"]

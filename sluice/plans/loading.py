@@ -16,9 +16,10 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.json_lines import merged_type, object_type, type_ddl
 from ..operators import content as ct
 from ..operators import landing as land
 from ..operators import loading as ld
@@ -205,75 +206,117 @@ def resume_after_stop(spark: SparkSession, folder: str) -> DataFrame:
 
 # Execution ------------------------------------------------------------------------
 
-def target_rows(p: RunPlan, t: LoaderTables, target: str, reader: str, files: DataFrame,
-                spark: SparkSession) -> DataFrame:
-    """The payload rows one target receives from its files, with lineage."""
-    if reader == "CSV":
-        cols = [r["column_name"] for r in ct.csv_columns(files, t.lines)
-                .orderBy("_first").select("column_name").collect()]
-        rows = ct.csv_rows(files, t.lines)
-        payload = [(c, ct.csv_value(c)) for c in cols]
-    elif reader == "JSON":
-        recs = ct.json_records(files, t.lines)
-        keys = [r[0] for r in recs.select(F.explode("keys").alias("k")).distinct().orderBy("k").collect()]
-        schema = ", ".join(f"`{k.replace('`', '``')}` STRING" for k in keys) or "`_` STRING"
-        rows = recs.withColumn("_r", F.when(F.col("keys").isNotNull(), F.from_json(F.col("text"), schema)))
-        payload = [(k, F.col("_r").getField(k)) for k in keys] + [
-            ("_corrupt_record", F.when(F.col("keys").isNull(), F.col("text")))]
+def csv_payload(files: DataFrame, t: LoaderTables, infer: bool) -> tuple[DataFrame, dict]:
+    """Rows of one feed's CSV files and their columns, typed where the feed asks."""
+    names = [r["column_name"] for r in ct.csv_columns(files, t.lines).orderBy("_first").select("column_name").collect()]
+    rows = ct.csv_rows(files, t.lines)
+    values = {name: ct.csv_value(name) for name in names}
+    if infer:
+        kinds = ct.value_types(rows, values)
+        values = {name: value.try_cast(kinds[name].lower()) for name, value in values.items()}
+    return rows, values
+
+
+def json_payload(files: DataFrame, t: LoaderTables, has_corrupt: bool) -> tuple[DataFrame, dict]:
+    """Rows of one feed's JSON files and their columns, nested ones kept. Fields whose
+    names differ in case only share a column."""
+    rows = ct.json_records(files, t.lines)
+    spellings: dict[str, list[str]] = {}
+    found = object_type(rows.select("text"))
+    for name in found:
+        spellings.setdefault(name.lower(), []).append(name)
+    values: dict[str, list] = {name: [] for name in spellings}
+    # One pass of the parser for each spelling, as Spark can't tell them apart in a struct.
+    for i in range(max(map(len, spellings.values()), default=0)):
+        own = {name: forms[i] for name, forms in spellings.items() if i < len(forms)}
+        kinds = {name: type_ddl(reduce(merged_type, [found[f] for f in spellings[name]], None)) for name in own}
+        schema = ", ".join(f"`{form.replace('`', '``')}` {kinds[name]}" for name, form in own.items())
+        rows = rows.withColumn(f"_r{i}", F.when(F.col("keys").isNotNull(), F.from_json(F.col("text"), schema)))
+        for name, form in own.items():
+            values[name].append(F.col(f"_r{i}").getField(form))
+    columns = {name: F.coalesce(*forms) for name, forms in values.items()}
+    if has_corrupt:
+        columns["_corrupt_record"] = F.when(F.col("keys").isNull(), F.col("text"))
+    return rows, columns
+
+
+def parquet_payload(files: DataFrame, t: LoaderTables) -> tuple[DataFrame, dict]:
+    """Rows of one feed's Parquet files and their columns as stored."""
+    content = t.parquet_rows
+    if t.parquet_in is not None:
+        content = t.parquet_in([r[0] for r in files.select("dir_path").distinct().collect()])
+    names = [c for c in content.columns if c not in ("file_path", "schema_version")]
+    rows = (content.select("file_path", F.struct(*names).alias("_row"))
+            .join(files.select("file_path", "file_name", "config_id"), "file_path"))
+    return rows, {c: F.col("_row").getField(c) for c in names}
+
+
+def target_rows(p: RunPlan, t: LoaderTables, feed: Row, files: DataFrame) -> DataFrame:
+    """The rows that a feed's files bring into its target, with lineage."""
+    if feed["reader"] == "CSV":
+        rows, payload = csv_payload(files, t, bool(feed["infer"]))
+    elif feed["reader"] == "JSON":
+        rows, payload = json_payload(files, t, bool(feed["n_corrupt"]))
     else:
-        content = t.parquet_rows
-        if t.parquet_in is not None:
-            content = t.parquet_in([r[0] for r in files.select("dir_path").distinct().collect()])
-        names = [c for c in content.columns if c not in ("file_path", "schema_version")]
-        rows = (content.select("file_path", F.struct(*names).alias("_row"))
-                .join(files.select("file_path", "file_name", "config_id"), "file_path"))
-        payload = [(c, F.col("_row").getField(c)) for c in names]
+        rows, payload = parquet_payload(files, t)
     tagged = ld.with_lineage(rows, p.run_id, p.now)
     # Lineage columns replace same-named source columns.
-    keep = [col.alias(name) for name, col in payload if name not in LINEAGE_COLUMNS]
+    keep = [column.alias(name) for name, column in payload.items() if name.lower() not in LINEAGE_COLUMNS]
     return tagged.select(*keep, *LINEAGE_COLUMNS)
 
 
+def part_key(run_id: str, config_id: int | None = None) -> str:
+    """The key under which a run's rows of one feed are stored in a target; without a
+    feed, what the keys of all its rows begin with."""
+    return f"{run_id}/" + ("" if config_id is None else str(config_id))
+
+
 def execute_run(spark: SparkSession, t: LoaderTables, p: RunPlan, wh: Warehouse,
                 parallelism: int = 8) -> DataFrame:
-    """Write every target, then the audit rows, then return the run's rows."""
+    """Write every target, then the audit rows, then return the run's rows.
+
+    The feeds of one target write in config_id order, so the target holds what loading
+    feed by feed would leave. Targets are written side by side."""
     ok = p.file_rows.where(F.col("status") == "SUCCESS").where(F.col("records_written") > 0).select("file_path")
     loading = p.verdicts.join(ok, "file_path", "left_semi")
     if "in_target" in loading.columns:
         loading = loading.where(~F.col("in_target"))
     loading = loading.cache()
     wh.append(RUNS_TABLE, spark.range(1).select(F.lit(p.run_id).alias("run_id"), F.current_timestamp().alias("started_at")))
-    found = (loading.groupBy("target_name", "reader", "mode")
-             .agg(F.min("config_id").alias("first"), F.collect_set("dir_path").alias("directories"))
-             .orderBy("first").collect())
-    directories = {(r["target_name"], r["reader"], r["mode"]): r["directories"] for r in found}
-    groups = list(directories)
-
-    def write(group):
-        """Write one group of like files; returns the error if it fails."""
-        target, reader, mode = group
+    feeds = (loading.groupBy("config_id", "target_name", "reader", "mode")
+             .agg(F.collect_set("dir_path").alias("directories"), F.sum("records").alias("n_records"),
+                  F.sum(F.col("records") - F.col("parsed_records")).alias("n_corrupt"), F.bool_or("infer_schema_flag").alias("infer"))
+             .orderBy("config_id").collect())
+
+    def write(feed: Row):
+        """Write one feed's files; returns the feed and the error if that fails."""
+        target = feed["target_name"]
+        key = part_key(p.run_id, feed["config_id"])
         try:
-            files = loading.where((F.col("target_name") == target) & (F.col("reader") == reader) & (F.col("mode") == mode))
-            rows = target_rows(p, with_content_of(t, directories[group]), target, reader, files, spark)
+            files = loading.where(F.col("config_id") == feed["config_id"])
+            written = Observation()
+            rows = target_rows(p, with_content_of(t, feed["directories"]), feed, files).observe(written, F.count(F.lit(1)).alias("n"))
             wh.ensure_namespace(target)
-            if mode == "OVERWRITE":
-                wh.replace(target, rows)
+            if feed["mode"] == "OVERWRITE":
+                wh.replace(target, rows, key)
             else:
-                wh.append(target, rows)
-        except Exception as error:  # One target's failure must not stop the others.
-            return (*group, f"WRITE_FAILED: {type(error).__name__}: {error}"[:4000])
+                wh.append(target, rows, key, widen=True)
+            if written.get["n"] != feed["n_records"]:
+                wh.drop_parts(target, key)
+                raise ValueError(f"{written.get['n']} rows were written for {feed['n_records']} records")
+        except Exception as error:  # One feed's failure must not stop the others.
+            return feed["config_id"], f"WRITE_FAILED: {type(error).__name__}: {error}"[:4000]
         return None
 
-    by_target: dict[str, list] = {}
-    for g in groups:
-        by_target.setdefault(g[0], []).append(g)
-    # One target's groups run in order; distinct targets run concurrently.
+    chains: dict[str, list] = {}
+    for feed in feeds:
+        chains.setdefault(wh.table_folder(feed["target_name"]), []).append(feed)
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        failed = [e for es in pool.map(lambda gs: [write(g) for g in gs], by_target.values()) for e in es if e]
+        failed = [e for errors in pool.map(lambda chain: [write(feed) for feed in chain], chains.values()) for e in errors if e]
     audit = p.audit
     if failed:
-        errors = spark.createDataFrame(failed, "target_name string, reader string, mode string, _error string")
-        errors = loading.join(errors, ["target_name", "reader", "mode"]).select(F.col("file_path").alias("source_path"), "_error")
+        errors = spark.createDataFrame(failed, "config_id long, _error string")
+        errors = loading.join(errors, "config_id").select(F.col("file_path").alias("source_path"), "_error")
         audit = (audit.join(errors, "source_path", "left")
                  .withColumn("status", F.when(F.col("_error").isNotNull(), "FAILED").otherwise(F.col("status")))
                  .withColumn("records_written", F.when(F.col("_error").isNotNull(), 0).otherwise(F.col("records_written")))
@@ -288,7 +331,7 @@ def execute_run(spark: SparkSession, t: LoaderTables, p: RunPlan, wh: Warehouse,
         F.substring("error_message", 1, 4000).alias("error_message"),
         F.current_timestamp().alias("processed_timestamp")).select(*AUDIT_COLUMNS)
     wh.ensure_namespace(AUDIT_TABLE)
-    wh.append(AUDIT_TABLE, audit_rows)
+    wh.append(AUDIT_TABLE, audit_rows, part_key(p.run_id))
     loading.unpersist()
     return wh.read(AUDIT_TABLE).where(F.col("run_id") == p.run_id).select(*RUN_COLUMNS)
 

@@ -149,10 +149,10 @@ def test_second_run_loads_nothing_and_failures_stay_apart(spark, tables):
     wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-", dir="/tmp"))
     plain_append = wh.append
 
-    def append(target, rows):
+    def append(target, rows, *key, **how):
         if target.endswith("refused"):
             raise OSError("storage is full")
-        plain_append(target, rows)
+        plain_append(target, rows, *key, **how)
 
     wh.append = append
     first = by_path(execute_run(spark, t, plan_run(t, "run-1", NOW), wh))
@@ -176,10 +176,10 @@ def test_run_after_an_interrupted_one_repeats_no_rows(spark, tables):
     wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-", dir="/tmp"))
     plain_append = wh.append
 
-    def stop_before_audit(target, rows):
+    def stop_before_audit(target, rows, *key, **how):
         if target.endswith("audit_log"):
             raise KeyboardInterrupt
-        plain_append(target, rows)
+        plain_append(target, rows, *key, **how)
 
     wh.append = stop_before_audit
     with pytest.raises(KeyboardInterrupt):
@@ -205,3 +205,62 @@ def test_append_refuses_numbers_that_do_not_fit(spark):
     with pytest.raises(Exception, match="does not fit"):
         wh.append("lake.raw.numbers", spark.createDataFrame([(3.7,)], "n double"))
     assert wh.read("lake.raw.numbers").count() == 3
+
+
+def test_feeds_of_one_target_write_in_order(spark, tables):
+    def feeds(*modes):
+        return [feed(i, f"F{i}", f"f{i}*.csv", "CSV", "PIPE", True, f"{L}/f", "shared", mode) for i, mode in enumerate(modes, 1)]
+
+    files = {(f"{L}/f", f"f{i}.csv"): ["k", str(i)] for i in (1, 2, 3)}
+    for modes, expected in [(("APPEND", "OVERWRITE", "APPEND"), ["2", "3"]), (("OVERWRITE", "APPEND", "OVERWRITE"), ["3"]),
+                            (("OVERWRITE", "OVERWRITE", "APPEND"), ["2", "3"]), (("APPEND", "APPEND", "APPEND"), ["1", "2", "3"])]:
+        t = small_landing(spark, tables, feeds(*modes), files)
+        wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-", dir="/tmp"))
+        audit = by_path(execute_run(spark, t, plan_run(t, "run-1", NOW), wh))
+        assert {(r["status"], r["records_written"]) for r in audit.values()} == {("SUCCESS", 1)}
+        assert sorted(r["k"] for r in wh.read("lake.raw.shared").collect()) == expected
+
+
+def test_targets_are_typed_and_nested(spark, tables):
+    typed = list(feed(1, "T", "*.csv", "CSV", "COMMA", True, f"{L}/t", "typed", "APPEND"))
+    typed[6] = True                                                                    # infer_schema_flag
+    feeds = [tuple(typed), feed(2, "J", "*.json", "JSON", None, None, f"{L}/j", "nested", "APPEND")]
+    files = {(f"{L}/t", "t1.csv"): ["n,n,,d,w", "1,2,x,2026-01-31,7", ",3,y,,"], (f"{L}/t", "t2.csv"): ["n,w", "5000000000,1.5"],
+             (f"{L}/j", "a.json"): ['{"id": 1, "dims": {"w": 1}, "tags": ["a"], "mixed": {"x": 1}}'],
+             (f"{L}/j", "b.json"): ['{"ID": 2.5, "dims": {"h": 2.5}, "tags": null, "mixed": "text"}', '{"empty": {}}']}
+    t = small_landing(spark, tables, feeds, files)
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-", dir="/tmp"))
+    audit = by_path(execute_run(spark, t, plan_run(t, "run-1", NOW), wh))
+    assert {r["status"] for r in audit.values()} == {"SUCCESS"}
+    rows = wh.read("lake.raw.typed")
+    assert dict(rows.dtypes[:-5]) == {"n": "bigint", "_c1": "int", "_c2": "string", "d": "date", "w": "double"}
+    assert sorted((r["n"] or 0, r["_c1"], r["w"]) for r in rows.collect()) == [(0, 3, None), (1, 2, 7.0), (5000000000, None, 1.5)]
+    nested = wh.read("lake.raw.nested")
+    assert dict(nested.dtypes[:-5]) == {"id": "double", "dims": "struct<h:double,w:bigint>", "tags": "array<string>",
+                                        "mixed": "string", "empty": "string"}
+    found = {r["id"]: r for r in nested.collect()}
+    assert (found[1.0]["dims"]["w"], found[2.5]["dims"]["h"], found[1.0]["mixed"]) == (1, 2.5, '{"x":1}')
+
+    # A later file with text in a number column widens the column and rewrites no rows.
+    files = {(f"{L}/t", "t3.csv"): ["n", "many"]}
+    t = with_ledger(small_landing(spark, tables, feeds, files), wh)
+    assert by_path(execute_run(spark, t, plan_run(t, "run-2", NOW), wh))[f"{L}/t/t3.csv"]["status"] == "SUCCESS"
+    assert {r["n"] for r in wh.read("lake.raw.typed").collect()} == {"1", "5000000000", "many", None}
+
+
+def test_versions_survive_failed_and_repeated_writes(spark):
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-", dir="/tmp"))
+    one = spark.createDataFrame([(1,)], "n int")
+    wh.append("lake.raw.t", one, "run-1/1")
+    with pytest.raises(Exception, match="stop"):
+        wh.replace("lake.raw.t", one.select(F.raise_error(F.lit("stop")).cast("int").alias("n")))
+    # A version file cut short, as a writer leaves that is stopped in the middle.
+    with open(f"{wh.root}/lake%2e.raw/t/_versions/00000002", "w") as file:
+        file.write('{"columns": ')
+    assert wh.read("lake.raw.t").count() == 1
+    wh.append("lake.raw.t", spark.createDataFrame([(2,), (3,)], "n int"), "run-2/1")
+    wh.append("lake.raw.t", spark.createDataFrame([(2,), (3,)], "n int"), "run-2/1")
+    assert sorted(r["n"] for r in wh.read("lake.raw.t").collect()) == [1, 2, 3]
+    assert wh.drop_parts("lake.raw.t", "run-2/") == 1 and wh.drop_parts("lake.raw.t", "run-2/") == 0
+    assert [r["n"] for r in wh.read("lake.raw.t").collect()] == [1]
+    assert not wh.exists("lake.raw.t_") and wh.table_folder("a.b.x-y") != wh.table_folder("a.b.x_y")
