@@ -20,11 +20,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.llm.batches import column_text, map_columns
-from sluice.llm.pieces import MEMO_CHUNKS, MEMO_LENGTH, SPLIT_PATTERN, ChunkMemo, list_array, pack_ids
+from sluice.llm.pieces import MEMO_LENGTH, SPLIT_PATTERN, ChunkMemo, RecentMemo, list_array, pack_ids
 
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
-# The memo of token pairs is emptied at this size, to bound a task's memory.
-MEMO_PAIRS = 2_000_000
+# The memo of token pairs holds up to twice as many, about 50 MB.
+MEMO_PAIRS = 150_000
+# Words with different punctuation around them share their pieces, about 25 MB.
+MEMO_PIECES = 50_000
 _ENCODERS: dict[int, "ByteBpe"] = {}
 
 
@@ -45,8 +47,8 @@ class ByteBpe:
         self.automaton.make_automaton()
         self.span = max(map(len, ranks), default=1)
         self.split = regex.compile(SPLIT_PATTERN).findall
-        self.pieces: dict[str, bytes] = {}
-        self.pairs: dict[tuple[int, int], bool] = {}
+        self.chunks, self.pieces = ChunkMemo(self.encode), RecentMemo(MEMO_PIECES)
+        self.pairs = RecentMemo(MEMO_PAIRS)
         self.prefixes: dict[int, int] = {}
 
     def merge(self, data: bytes) -> list[int]:
@@ -68,10 +70,10 @@ class ByteBpe:
         """Whether merging both tokens' bytes gives these two tokens."""
         known = self.pairs.get((left, right))
         if known is None:
-            if len(self.pairs) >= MEMO_PAIRS:
-                self.pairs.clear()
+            known = self.pairs.find((left, right))
+        if known is None:
             known = self.merge(self.token[left] + self.token[right]) == [left, right]
-            self.pairs[left, right] = known
+            self.pairs.keep((left, right), known)
         return known
 
     def longest(self, text: str) -> int:
@@ -124,13 +126,11 @@ class ByteBpe:
         pattern encoded on its own."""
         ids = []
         for piece in self.split(text):
-            known = self.pieces.get(piece)
+            known = self.pieces.get(piece) or self.pieces.find(piece)
             if known is None:
                 known = pack_ids(self.encode_piece(piece.encode("utf-8")))
                 if len(piece) <= MEMO_LENGTH:
-                    if len(self.pieces) >= MEMO_CHUNKS:
-                        self.pieces.clear()
-                    self.pieces[piece] = known
+                    self.pieces.keep(piece, known)
             ids.append(known)
         return b"".join(ids)
 
@@ -155,8 +155,8 @@ def encode_texts(docs: DataFrame, ranks_file: str) -> DataFrame:
         vocabulary = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def make():
-        memo = ChunkMemo(_encoder(vocabulary.value).encode)
-        return lambda ids, texts: (ids, list_array([memo.encode_text(t) for t in texts], pa.int32()))
+        encode_text = _encoder(vocabulary.value).chunks.encode_text
+        return lambda ids, texts: (ids, list_array([encode_text(t) for t in texts], pa.int32()))
 
     return map_columns(docs.select("doc_id", column_text().alias("text")), ["doc_id", "text"],
                        "doc_id long, ids array<int>", make)

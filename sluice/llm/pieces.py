@@ -2,7 +2,7 @@
 
 The split pattern never lets a piece cross a single space that stands between
 two non-space characters. So a text can be cut before each such space, and
-each distinct chunk needs encoding only once per task.
+a frequent chunk needs encoding only once in a worker process.
 """
 
 from __future__ import annotations
@@ -15,8 +15,8 @@ import pyarrow as pa
 
 # The split pattern of byte-level BPE vocabularies of this family.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# A memo is emptied when it holds this many chunks, to bound a task's memory.
-MEMO_CHUNKS = 600_000
+# A memo holds up to twice as many chunks, about 45 MB.
+MEMO_CHUNKS = 100_000
 # Longer chunks are encoded each time instead of being remembered.
 MEMO_LENGTH = 64
 
@@ -30,32 +30,56 @@ def pack_ids(ids: Iterable[int]) -> bytes:
     return array("i", ids).tobytes()
 
 
-class ChunkMemo(dict):
-    """Packed ids of each chunk that follows a space, encoded on first use."""
+class RecentMemo(dict):
+    """A memo of bounded size. When it is full, entries that were not used since it was
+    last full are forgotten."""
 
-    def __init__(self, encode: Callable[[str], bytes]):
+    def __init__(self, size: int):
         super().__init__()
+        self.size = size
+        self.older: dict = {}
+
+    def find(self, key):
+        """The value kept for a key that is not among the recent ones, or None."""
+        value = self.older.get(key)
+        if value is not None:
+            self.keep(key, value)
+        return value
+
+    def keep(self, key, value) -> None:
+        if len(self) >= self.size:
+            self.older = dict(self)
+            self.clear()
+        self[key] = value
+
+
+class ChunkMemo(RecentMemo):
+    """Packed ids of each chunk that follows a space, encoded on first use."""
+
+    def __init__(self, encode: Callable[[str], bytes], size: int = MEMO_CHUNKS):
+        super().__init__(size)
         self.encode = encode
 
     def __missing__(self, chunk: str) -> bytes:
+        ids = self.find(chunk)
+        if ids is not None:
+            return ids
         if not chunk or chunk[0].isspace() or chunk[-1].isspace():
             raise _UnsafeCut
         ids = self.encode(" " + chunk)
         if len(chunk) <= MEMO_LENGTH:
-            if len(self) >= MEMO_CHUNKS:
-                self.clear()
-            self[chunk] = ids
+            self.keep(chunk, ids)
         return ids
 
     def learn(self, texts: list[str], encode_many: Callable[[list[str]], Iterable[bytes]]) -> None:
-        """Encode the chunks of these texts that are new, all in one call."""
+        """Encode the chunks of these texts that are new, many in one call."""
         chunks = set()
         for text in texts:
             chunks.update(text.split(" ")[1:])
-        if len(self) + len(chunks) > MEMO_CHUNKS:
-            self.clear()
-        new = [c for c in chunks.difference(self) if c and len(c) <= MEMO_LENGTH and not (c[0].isspace() or c[-1].isspace())]
-        self.update(zip(new, encode_many([" " + c for c in new])))
+        new = [c for c in chunks if c not in self and c and len(c) <= MEMO_LENGTH and not (c[0].isspace() or c[-1].isspace())
+               and self.find(c) is None]
+        for chunk, ids in zip(new, encode_many(new)):
+            self.keep(chunk, ids)
 
     def encode_text(self, text: str) -> np.ndarray:
         """All ids of a whole text."""

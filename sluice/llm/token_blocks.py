@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,9 @@ COUNTS = np.array([1, 60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
 WIDTHS = np.array([0, 1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60])
 # Each stored row holds about this many ids of whole documents.
 ROW_IDS = 1 << 20
+# Words that are encoded in one call, and texts whose new words are looked up together.
+TOGETHER, LEARNED_TOGETHER = 2000, 500
+_ENCODERS: dict[int, "WordEncoder"] = {}
 FILE_SCHEMA = ("part int, row int, doc_ids array<long>, lengths array<long>, n_values long, block_words array<int>, "
                "words binary")
 
@@ -99,6 +103,48 @@ def unpack(words: np.ndarray, block_words: np.ndarray, n: int) -> np.ndarray:
     return values
 
 
+class WordEncoder:
+    """The tokenizer and a memo of the words that it has encoded."""
+
+    def __init__(self, vocabulary: str):
+        self.tokenizer = Tokenizer.from_str(vocabulary)
+        self.tokenizer.encode_special_tokens = True
+        self.memo = ChunkMemo(lambda text: pack_ids(self.ids(text)))
+        words = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.begins_with_space = np.zeros(max(words.values(), default=0) + 1, dtype=bool)
+        self.begins_with_space[[i for word, i in words.items() if word.startswith("\u0120")]] = True
+
+    def ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def encode_many(self, chunks: list[str]) -> Iterator[bytes]:
+        """Packed ids of each chunk behind a space. Chunks are encoded as one text, which
+        is cut again at the tokens that begin with a space."""
+        for start in range(0, len(chunks), TOGETHER):
+            group = chunks[start:start + TOGETHER]
+            ids = np.array(self.ids(" " + " ".join(group)), dtype=np.int32)
+            cuts = np.flatnonzero(self.begins_with_space[ids])
+            if len(cuts) == len(group):
+                yield from (part.tobytes() for part in np.split(ids, cuts[1:]))
+            else:
+                yield from (pack_ids(self.ids(" " + chunk)) for chunk in group)
+
+    def encode_texts(self, texts: list[str]) -> Iterator[np.ndarray]:
+        for start in range(0, len(texts), LEARNED_TOGETHER):
+            group = texts[start:start + LEARNED_TOGETHER]
+            self.memo.learn(group, self.encode_many)
+            yield from map(self.memo.encode_text, group)
+
+
+def _encoder(vocabulary: str) -> WordEncoder:
+    """The encoder of this vocabulary, built once per Python process."""
+    key = hash(vocabulary)
+    if key not in _ENCODERS:
+        _ENCODERS.clear()
+        _ENCODERS[key] = WordEncoder(vocabulary)
+    return _ENCODERS[key]
+
+
 def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, partitions: int | None = None) -> None:
     """Encode every document and write the ids in ascending doc_id order.
 
@@ -112,13 +158,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, partition
     def encode(batches):
         from pyspark import TaskContext
 
-        tokenizer = Tokenizer.from_str(vocabulary.value)
-        tokenizer.encode_special_tokens = True
-        memo = ChunkMemo(lambda t: pack_ids(tokenizer.encode(t, add_special_tokens=False).ids))
-
-        def encode_many(chunks):
-            return [pack_ids(e.ids) for e in tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
-
+        encode_texts = _encoder(vocabulary.value).encode_texts
         part, row, doc_ids, ids = TaskContext.get().partitionId(), 0, [], []
         end = np.array([END_OF_DOCUMENT], dtype=np.int32)
 
@@ -135,10 +175,9 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, partition
         held = 0
         for batch in batches:
             batch_ids, texts = (c.to_pylist() for c in batch.columns)
-            memo.learn(texts, encode_many)
-            for doc_id, text in zip(batch_ids, texts):
+            for doc_id, encoded in zip(batch_ids, encode_texts(texts)):
                 doc_ids.append(doc_id)
-                ids.append(memo.encode_text(text))
+                ids.append(encoded)
                 held += len(ids[-1]) + 1
                 if held >= ROW_IDS:
                     yield stored()

@@ -119,3 +119,21 @@ def test_codewords_decode_to_their_own_class():
     for n in (2, 4, 9):
         codes = language_id.codewords(n)
         assert [language_id.decode_bits(3 * c, codes).argmax() for c in codes] == list(range(n))
+
+
+def test_memos_stay_small_over_many_words():
+    import os
+
+    from sluice.llm.byte_bpe import VOCABULARY_FILE, ByteBpe, read_ranks
+    from sluice.llm.pieces import ChunkMemo, RecentMemo
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE), "rb") as file:
+        encoder = ByteBpe(read_ranks(file.read()))
+    small = ByteBpe(encoder.ranks)
+    small.chunks, small.pieces, small.pairs = ChunkMemo(small.encode, 50), RecentMemo(50), RecentMemo(50)
+    for start in range(0, 20_000, 100):
+        text = "the first word " + " ".join(f"w{n:x}, often" for n in range(start, start + 100))
+        assert small.chunks.encode_text(text).tolist() == encoder.chunks.encode_text(text).tolist()
+        assert "often" in small.chunks or "often" in small.chunks.older
+    for memo in (small.chunks, small.pieces, small.pairs):
+        assert len(memo) <= 50 and len(memo.older) <= 50
