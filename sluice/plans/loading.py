@@ -16,7 +16,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.json_lines import merged_type, object_type, type_ddl
@@ -29,7 +29,7 @@ from ..session import fresh_folder, materialize
 from ..sources.landing_area import read_landing_area
 from ..sources.storage import perform_moves
 from ..sources.tables import LoaderTables, read_tables
-from ..sources.warehouse import Warehouse
+from ..sources.warehouse import RowsMissing, Warehouse
 from .content import claimed_with_feed, decided_with_feed, default_run_id
 from .landing import claimed_files
 from .params import listing_time
@@ -39,6 +39,8 @@ RUN_COLUMNS = ["config_id", "source_name", "source_file", "source_path", "target
 AUDIT_TABLE = "control.framework.audit_log"
 # Every run is entered here before it writes; one without audit rows was interrupted.
 RUNS_TABLE = "control.framework.runs"
+# Where each run moved the files that it loaded or failed.
+MOVES_TABLE = "control.framework.file_moves"
 
 
 @dataclass
@@ -86,6 +88,8 @@ def plan_run(t: LoaderTables, run_id: str, now, choose_feed=None) -> RunPlan:
 def with_content_of(t: LoaderTables, directories: list[str]) -> LoaderTables:
     """The tables with only these directories' content; a feed has one
     directory, and the filter reaches the scan."""
+    if t.lines_in is not None:
+        return replace(t, lines=t.lines_in(directories))
     return replace(t, lines=t.lines.where(F.col("dir_path").isin(directories)))
 
 
@@ -288,35 +292,41 @@ def execute_run(spark: SparkSession, t: LoaderTables, p: RunPlan, wh: Warehouse,
                   F.sum(F.col("records") - F.col("parsed_records")).alias("n_corrupt"), F.bool_or("infer_schema_flag").alias("infer"))
              .orderBy("config_id").collect())
 
-    def write(feed: Row):
-        """Write one feed's files; returns the feed and the error if that fails."""
-        target = feed["target_name"]
-        key = part_key(p.run_id, feed["config_id"])
+    def write(feed: Row) -> list[tuple]:
+        """Write one feed's files; returns (config_id, file or NULL for all, error) of what fails."""
+        target, config_id, errors = feed["target_name"], feed["config_id"], []
+        files, n_records = loading.where(F.col("config_id") == config_id), feed["n_records"]
+        content = with_content_of(t, feed["directories"])
         try:
-            files = loading.where(F.col("config_id") == feed["config_id"])
-            written = Observation()
-            rows = target_rows(p, with_content_of(t, feed["directories"]), feed, files).observe(written, F.count(F.lit(1)).alias("n"))
             wh.ensure_namespace(target)
-            if feed["mode"] == "OVERWRITE":
-                wh.replace(target, rows, key)
-            else:
-                wh.append(target, rows, key, widen=True)
-            if written.get["n"] != feed["n_records"]:
-                wh.drop_parts(target, key)
-                raise ValueError(f"{written.get['n']} rows were written for {feed['n_records']} records")
+            while n_records:
+                rows, how = target_rows(p, content, feed, files), {"key": part_key(p.run_id, config_id), "n_rows": n_records}
+                try:
+                    wh.replace(target, rows, **how) if feed["mode"] == "OVERWRITE" else wh.append(target, rows, widen=True, **how)
+                    break
+                except RowsMissing as missing:
+                    # A file gave fewer rows than it has records: it is damaged. The others load without it.
+                    found = spark.read.parquet(missing.path).groupBy(F.col("_source_file_path").alias("file_path")).agg(F.count("*").alias("n"))
+                    damaged = files.join(found, "file_path", "left").where("n IS NULL OR n <> records").select("file_path", "records").collect()
+                    if not damaged:
+                        raise
+                    errors += [(config_id, r["file_path"], "DAMAGED: the file's content cannot be read to its end") for r in damaged]
+                    files = files.where(~F.col("file_path").isin([r["file_path"] for r in damaged]))
+                    n_records -= sum(r["records"] for r in damaged)
         except Exception as error:  # One feed's failure must not stop the others.
-            return feed["config_id"], f"WRITE_FAILED: {type(error).__name__}: {error}"[:4000]
-        return None
+            return [(config_id, None, f"WRITE_FAILED: {type(error).__name__}: {error}"[:4000])]
+        return errors
 
     chains: dict[str, list] = {}
     for feed in feeds:
         chains.setdefault(wh.table_folder(feed["target_name"]), []).append(feed)
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        failed = [e for errors in pool.map(lambda chain: [write(feed) for feed in chain], chains.values()) for e in errors if e]
+        failed = [e for errors in pool.map(lambda chain: [write(feed) for feed in chain], chains.values()) for found in errors for e in found]
     audit = p.audit
     if failed:
-        errors = spark.createDataFrame(failed, "config_id long, _error string")
-        errors = loading.join(errors, "config_id").select(F.col("file_path").alias("source_path"), "_error")
+        errors = spark.createDataFrame(failed, "_feed long, _file string, _error string")
+        errors = loading.join(errors, (F.col("config_id") == F.col("_feed")) & (F.col("_file").isNull() | (F.col("_file") == F.col("file_path")))
+                              ).select(F.col("file_path").alias("source_path"), "_error")
         audit = (audit.join(errors, "source_path", "left")
                  .withColumn("status", F.when(F.col("_error").isNotNull(), "FAILED").otherwise(F.col("status")))
                  .withColumn("records_written", F.when(F.col("_error").isNotNull(), 0).otherwise(F.col("records_written")))
@@ -395,18 +405,33 @@ def move_processed(t: LoaderTables, audit: DataFrame, now) -> DataFrame:
 
 
 def ingest_landing_area(spark: SparkSession, registry: DataFrame, warehouse_root: str, run_id: str | None = None,
-                        now=None) -> DataFrame:
+                        now=None, history: DataFrame | None = None) -> DataFrame:
     """One loader run over real storage: list the feeds' directories, load new
     files into the warehouse, audit them and move them away. Returns the run's
-    audit rows. A file that cannot be moved stays and is skipped next time."""
+    audit rows. A file that cannot be moved stays and is skipped next time.
+
+    ``history`` may add audit rows of runs that another warehouse holds. Where each
+    file went is kept in the table ``MOVES_TABLE``."""
     now = now if now is not None else dt.datetime.now(dt.timezone.utc)
+    run_id = run_id or str(uuid.uuid4())
     wh = Warehouse(spark, warehouse_root)
-    t = with_ledger(read_landing_area(spark, registry), wh)
-    audit = execute_run(spark, t, plan_run(t, run_id or str(uuid.uuid4()), now), wh)
-    move_processed(t, audit, now)
+    t = read_landing_area(spark, registry)
+    t = with_ledger(replace(t, audit=history) if history is not None else t, wh)
+    audit = execute_run(spark, t, plan_run(t, run_id, now), wh)
+    wh.append(MOVES_TABLE, move_processed(t, audit, now).withColumn("run_id", F.lit(run_id)), part_key(run_id))
     return audit
 
 
+def feed_rows(wh: Warehouse, registry: DataFrame) -> DataFrame:
+    """(config_id, target_rows): how many rows of each active feed its target holds."""
+    targets = {wh.table_folder(r[0]): r[0] for r in reg.active_feeds(registry).select(reg.target_name()).distinct().collect()}
+    counts = [wh.read(name).groupBy(F.lit(name).alias("target_name"), F.col("_config_id").alias("config_id")).agg(F.count("*").alias("target_rows"))
+              for name in targets.values() if wh.exists(name)]
+    if not counts:
+        return wh.spark.createDataFrame([], "config_id long, target_rows long")
+    return reduce(DataFrame.unionByName, counts).select("config_id", "target_rows")
+
+
 def dry_run(spark: SparkSession, folder: str, run_id: str | None = None, now=None) -> DataFrame:
     """The audit rows a run would write, without writing or moving anything."""
     t, run_id, now = _tables(spark, folder, run_id, now)

@@ -34,6 +34,7 @@ class LoaderTables:
     parquet_in: reads the Parquet rows of given directories with all columns,
         where ``parquet_rows`` holds file paths only because feeds differ in
         their columns.
+    lines_in: reads the text lines of given directories alone.
     unaudited: like ``target_rows``, for runs that stopped before their audit.
     """
 
@@ -46,6 +47,7 @@ class LoaderTables:
     audit: DataFrame
     target_rows: DataFrame
     parquet_in: Callable[[list[str]], DataFrame] | None = None
+    lines_in: Callable[[list[str]], DataFrame] | None = None
     unaudited: DataFrame | None = None
 
 
