@@ -39,6 +39,8 @@ RUN_COLUMNS = ["config_id", "source_name", "source_file", "source_path", "target
 AUDIT_TABLE = "control.framework.audit_log"
 # Every run is entered here before it writes; one without audit rows was interrupted.
 RUNS_TABLE = "control.framework.runs"
+# Runs whose rows were taken out again; their audit rows block no reload.
+UNDONE_TABLE = "control.framework.undone_runs"
 # Where each run moved the files that it loaded or failed.
 MOVES_TABLE = "control.framework.file_moves"
 
@@ -106,19 +108,13 @@ def isolate_file_failures(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sink_overwrite(spark: SparkSession, folder: str) -> DataFrame:
-    """Per OVERWRITE feed: the winning file by name and what it supersedes.
-
-    Candidates are the feed's files to load that are readable and hold
-    records."""
+    """Per OVERWRITE feed: the winning file by name and what it supersedes. Files that
+    fail for any reason neither win nor count."""
     t, run_id, now = _tables(spark, folder, None, None)
     p = plan_run(t, run_id, now)
-    cand = p.verdicts.where((F.col("mode") == "OVERWRITE") & F.col("readable") & (F.col("records") > 0))
-    return cand.groupBy("config_id", "target_name").agg(
-        F.max_by(F.struct("file_path", "records"), "file_name").alias("_w"),
-        (F.count(F.lit(1)) - 1).alias("n_superseded")
-    ).select("config_id", F.col("target_name").alias("target_table"),
-             F.col("_w.file_path").alias("winner_path"), F.col("_w.records").alias("winner_rows"),
-             "n_superseded")
+    targets = p.verdicts.select("config_id", F.col("target_name").alias("target_table")).distinct()
+    return ld.overwrite_winners(p.verdicts).join(targets, "config_id").select(
+        "config_id", "target_table", "winner_path", "winner_rows", "n_superseded")
 
 
 def sink_append(spark: SparkSession, folder: str) -> DataFrame:
@@ -352,6 +348,9 @@ def with_ledger(t: LoaderTables, wh: Warehouse) -> LoaderTables:
     interrupted runs wrote but never audited."""
     if wh.exists(AUDIT_TABLE):
         t = replace(t, audit=t.audit.unionByName(wh.read(AUDIT_TABLE), allowMissingColumns=True))
+    if wh.exists(UNDONE_TABLE):
+        undone = t.audit.join(wh.read(UNDONE_TABLE), "run_id", "left_semi").withColumn("status", F.lit("UNDONE"))
+        t = replace(t, audit=t.audit.join(wh.read(UNDONE_TABLE), "run_id", "left_anti").unionByName(undone))
     if not wh.exists(RUNS_TABLE):
         return t
     interrupted = [r["run_id"] for r in wh.read(RUNS_TABLE).join(t.audit, "run_id", "left_anti").select("run_id").collect()]
@@ -422,6 +421,42 @@ def ingest_landing_area(spark: SparkSession, registry: DataFrame, warehouse_root
     return audit
 
 
+def undo_run(wh: Warehouse, run_id: str, targets: list[str]) -> int:
+    """Take a run's rows out of the targets and let its files load again; returns how
+    many feeds' rows left. The audit history keeps the run. Rows that an OVERWRITE feed
+    of the run replaced don't come back by themselves: they stand in earlier versions."""
+    dropped = sum(wh.drop_parts(target, part_key(run_id)) for target in targets)
+    wh.append(UNDONE_TABLE, wh.spark.createDataFrame([(run_id,)], "run_id string"), part_key(run_id))
+    return dropped
+
+
+def rows_by_load(wh: Warehouse, targets: list[str]) -> DataFrame:
+    """What the targets hold, per table, feed, file and run: target_table, config_id,
+    source_file_path, run_id, n_rows."""
+    counts = [wh.read(name).groupBy(F.lit(name).alias("target_table"), F.col("_config_id").alias("config_id"),
+                                    F.col("_source_file_path").alias("source_file_path"), F.col("_run_id").alias("run_id"))
+              .agg(F.count("*").alias("n_rows")) for name in targets]
+    return reduce(DataFrame.unionByName, counts)
+
+
+def undo_report(wh: Warehouse, run_id: str, targets: list[str], audit: DataFrame) -> DataFrame:
+    """Undo a run and report each file it had loaded: target_table, config_id,
+    source_file_path, rows_removed, rows_left (of other runs) and loads_again, whether
+    the loader would take the file if it landed again."""
+    file = ["target_table", "config_id", "source_file_path"]
+    removed = materialize(rows_by_load(wh, targets).where(F.col("run_id") == run_id).select(*file, F.col("n_rows").alias("rows_removed")))
+    touched = [r[0] for r in removed.select("target_table").distinct().collect()]
+    undo_run(wh, run_id, touched)
+    if not touched:
+        return removed.select("*", F.lit(0).cast("long").alias("rows_left"), F.lit(True).alias("loads_again"))
+    left = rows_by_load(wh, touched).groupBy(*file).agg(F.sum("n_rows").alias("rows_left"))
+    loaded = land.successful_paths(audit.where(F.col("run_id") != run_id)).select(
+        "config_id", F.col("file_path").alias("source_file_path"), F.lit(False).alias("_again"))
+    return removed.join(left, file, "left").join(loaded, ["config_id", "source_file_path"], "left").select(
+        *file, "rows_removed", F.coalesce("rows_left", F.lit(0)).cast("long").alias("rows_left"),
+        F.coalesce("_again", F.lit(True)).alias("loads_again"))
+
+
 def feed_rows(wh: Warehouse, registry: DataFrame) -> DataFrame:
     """(config_id, target_rows): how many rows of each active feed its target holds."""
     targets = {wh.table_folder(r[0]): r[0] for r in reg.active_feeds(registry).select(reg.target_name()).distinct().collect()}

@@ -11,7 +11,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from sluice.plans.loading import RUN_COLUMNS, execute_run, plan_run, with_ledger
+from sluice.plans.loading import RUN_COLUMNS, execute_run, plan_run, undo_report, with_ledger
 from sluice.schemas import (AUDIT_SCHEMA, LINES_SCHEMA, LISTED_DIRS_SCHEMA, LISTING_SCHEMA,
                             REGISTRY_SCHEMA)
 from sluice.sources.tables import LoaderTables
@@ -264,3 +264,21 @@ def test_versions_survive_failed_and_repeated_writes(spark):
     assert wh.drop_parts("lake.raw.t", "run-2/") == 1 and wh.drop_parts("lake.raw.t", "run-2/") == 0
     assert [r["n"] for r in wh.read("lake.raw.t").collect()] == [1]
     assert not wh.exists("lake.raw.t_") and wh.table_folder("a.b.x-y") != wh.table_folder("a.b.x_y")
+
+
+def test_an_undone_run_loads_again(spark, tables):
+    feeds = [feed(1, "A", "a*.csv", "CSV", "PIPE", True, f"{L}/a", "undone", "APPEND")]
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-", dir="/tmp"))
+    for run, files in [("run-1", {(f"{L}/a", "a1.csv"): ["k", "1", "2"]}), ("run-2", {(f"{L}/a", "a2.csv"): ["k", "3"]})]:
+        t = with_ledger(small_landing(spark, tables, feeds, files), wh)
+        execute_run(spark, t, plan_run(t, run, NOW), wh)
+    history = with_ledger(tables, wh).audit
+    first = undo_report(wh, "run-1", ["lake.raw.undone"], history).collect()
+    assert [tuple(r) for r in first] == [("lake.raw.undone", 1, f"{L}/a/a1.csv", 2, 0, True)]
+    assert undo_report(wh, "run-1", ["lake.raw.undone"], history).isEmpty()
+    assert [r["k"] for r in wh.read("lake.raw.undone").collect()] == ["3"]
+    files = {(f"{L}/a", "a1.csv"): ["k", "1", "2"], (f"{L}/a", "a2.csv"): ["k", "3"]}
+    t = with_ledger(small_landing(spark, tables, feeds, files), wh)
+    again = by_path(execute_run(spark, t, plan_run(t, "run-3", NOW), wh))
+    assert {p[-6:]: r["status"] for p, r in again.items()} == {"a1.csv": "SUCCESS", "a2.csv": "SKIPPED"}
+    assert sorted(r["k"] for r in wh.read("lake.raw.undone").collect()) == ["1", "2", "3"]
