@@ -75,27 +75,32 @@ class SeedIndex:
 
 
 def best_stretch(words: np.ndarray, item: np.ndarray, shift: int) -> tuple[int, int, float] | None:
-    """First word, length and agreement of the best common stretch, if it is
-    a leak. ``shift`` is where the item would begin in the document."""
+    """First word, length and agreement of the longest stretch in which a share of
+    ``AGREEMENT`` of the words agrees, if it is a leak. ``shift`` is where the item would
+    begin in the document."""
     start, end = max(0, shift), min(len(words), shift + len(item))
     same = words[start:end] == item[start - shift:end - shift]
-    # A differing word costs what makes the stretch agree to the set share.
-    sums = np.concatenate(([0.0], np.cumsum(np.where(same, 1.0, -AGREEMENT / (1 - AGREEMENT)))))
-    gains = sums - np.minimum.accumulate(sums)
-    last = int(gains.argmax())
-    first = int(sums[:last + 1].argmin())
-    agreeing = int(same[first:last].sum())
-    if agreeing < min(LEAK_WORDS, AGREEMENT * len(item)):
+    if not same.any():
         return None
-    return int(start + first), last - first, agreeing / (last - first)
+    # A stretch agrees well enough where its sum is not negative: four words that agree pay for one that differs.
+    sums = np.concatenate(([0], np.cumsum(np.where(same, 1, -round(AGREEMENT / (1 - AGREEMENT))))))
+    earliest = np.searchsorted(-np.minimum.accumulate(sums), -sums)
+    last = int((np.arange(len(sums)) - earliest).argmax())
+    agreeing = np.flatnonzero(same[earliest[last]:last]) + earliest[last]
+    if len(agreeing) < min(LEAK_WORDS, AGREEMENT * len(item)):
+        return None
+    first, n_words = int(agreeing[0]), int(agreeing[-1] - agreeing[0]) + 1
+    return int(start + first), n_words, len(agreeing) / n_words
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row for each document and leaked item: doc_id, item_id,
     first_word, n_words, agreement.
 
-    NULL texts count as empty. Repeated rows are reported as often as they
-    occur; repeated items once for each document row. The benchmark is sent to
+    Items of fewer than ``LEAST_WORDS`` words are never reported, because common
+    sentences hold them by chance. Of equally long stretches the first is given.
+    NULL texts count as empty, and an empty table gives an empty result. Repeated rows
+    are reported as often as they occur; repeated items once for each document row. The benchmark is sent to
     the executors in blocks of bounded size.
     """
     schema = "doc_id long, item_id long, first_word long, n_words long, agreement double"

@@ -137,3 +137,18 @@ def test_memos_stay_small_over_many_words():
         assert "often" in small.chunks or "often" in small.chunks.older
     for memo in (small.chunks, small.pieces, small.pairs):
         assert len(memo) <= 50 and len(memo.older) <= 50
+
+
+@pytest.mark.parametrize("n_words, changed", [(9, 1), (13, 2), (20, 4), (30, 6), (60, 12)])
+def test_leaks_with_changed_words_are_found(n_words, changed):
+    rng = random.Random(n_words)
+    items = [(i, " ".join(f"w{rng.randrange(5000)}" for _ in range(n_words))) for i in range(200)]
+    index, texts = benchmark_leaks.SeedIndex(items), []
+    for _, item in items:
+        words = item.split()
+        for k in rng.sample(range(n_words), changed):
+            words[k] = "other"
+        texts.append(" ".join([*(f"w{rng.randrange(5000)}" for _ in range(50)), *words, *(f"w{rng.randrange(5000)}" for _ in range(50))]))
+    found = {(text, item) for text, item, *_ in index.leaks(texts)}
+    recall = len(found & {(i, i) for i in range(200)}) / 200
+    assert recall >= 0.9 and all(text == item for text, item in found), recall
