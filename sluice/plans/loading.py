@@ -430,13 +430,13 @@ def undo_run(wh: Warehouse, run_id: str, targets: list[str]) -> int:
     return dropped
 
 
-def rows_by_load(wh: Warehouse, targets: list[str]) -> DataFrame:
-    """What the targets hold, per table, feed, file and run: target_table, config_id,
-    source_file_path, run_id, n_rows."""
-    counts = [wh.read(name).groupBy(F.lit(name).alias("target_table"), F.col("_config_id").alias("config_id"),
-                                    F.col("_source_file_path").alias("source_file_path"), F.col("_run_id").alias("run_id"))
-              .agg(F.count("*").alias("n_rows")) for name in targets]
-    return reduce(DataFrame.unionByName, counts)
+def rows_by_file(wh: Warehouse, targets: list[str], run_id: str | None = None) -> DataFrame:
+    """What the targets hold, of one run or of all: target_table, config_id,
+    source_file_path, n_rows."""
+    prefix = part_key(run_id) if run_id else ""
+    lineage = [wh.read(name, prefix=prefix).select(F.lit(name).alias("target_table"), F.col("_config_id").alias("config_id"),
+                                                   F.col("_source_file_path").alias("source_file_path")) for name in targets]
+    return reduce(DataFrame.unionByName, lineage).groupBy("target_table", "config_id", "source_file_path").agg(F.count("*").alias("n_rows"))
 
 
 def undo_report(wh: Warehouse, run_id: str, targets: list[str], audit: DataFrame) -> DataFrame:
@@ -444,12 +444,13 @@ def undo_report(wh: Warehouse, run_id: str, targets: list[str], audit: DataFrame
     source_file_path, rows_removed, rows_left (of other runs) and loads_again, whether
     the loader would take the file if it landed again."""
     file = ["target_table", "config_id", "source_file_path"]
-    removed = materialize(rows_by_load(wh, targets).where(F.col("run_id") == run_id).select(*file, F.col("n_rows").alias("rows_removed")))
-    touched = [r[0] for r in removed.select("target_table").distinct().collect()]
-    undo_run(wh, run_id, touched)
+    touched = [name for name in targets if wh.has_parts(name, part_key(run_id))]
     if not touched:
-        return removed.select("*", F.lit(0).cast("long").alias("rows_left"), F.lit(True).alias("loads_again"))
-    left = rows_by_load(wh, touched).groupBy(*file).agg(F.sum("n_rows").alias("rows_left"))
+        return wh.spark.createDataFrame([], "target_table string, config_id long, source_file_path string, rows_removed long, "
+                                            "rows_left long, loads_again boolean")
+    removed = materialize(rows_by_file(wh, touched, run_id).withColumnRenamed("n_rows", "rows_removed"))
+    undo_run(wh, run_id, touched)
+    left = rows_by_file(wh, touched).withColumnRenamed("n_rows", "rows_left")
     loaded = land.successful_paths(audit.where(F.col("run_id") != run_id)).select(
         "config_id", F.col("file_path").alias("source_file_path"), F.lit(False).alias("_again"))
     return removed.join(left, file, "left").join(loaded, ["config_id", "source_file_path"], "left").select(
