@@ -5,7 +5,9 @@ each document lists only that fifth of its set. Documents that list the same
 shingle meet in tiles of similar size. In a tile, hashed bitmap signatures bound
 the overlap of a pair from above; only pairs that pass are compared exactly, as
 sorted arrays. Large groups of near copies are first joined through a few hubs
-each, and pairs that are connected already are never listed.
+each. Then, in turns, every set is compared with its nearest partners outside its
+own group and the groups that link are merged, until no partner is left to try.
+So the pairs grow with the number of sets, not with the square of a group's size.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sluice.llm.batches import column_text
@@ -30,9 +32,14 @@ SIGNATURE_BITS = 512
 # Counters that tell common shingles from rare ones, over all documents.
 COUNTERS = 1 << 18
 HUBS = 3
+# Partners that a set tries in the first turn, and how much more in each further
+# one. Sets with partners left always get another turn.
+PARTNERS, MORE = 4, 16
 SET_SCHEMA = ("doc_id long, text_key long, n_shingles long, set_key long, signature binary, wide_signature binary, "
               "counters binary")
 PAIR_SCHEMA = "a long, b long, distance long"
+PAIRS = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("distance", pa.int64())])
+MEMBER_SCHEMA = "set_key long, members binary"
 
 
 def shingle_sets(texts: list[str], hasher: WordHasher) -> Iterator[np.ndarray]:
@@ -185,14 +192,30 @@ def may_link(size_a, size_b, distance):
     return WHOLE * overlap >= PART * (size_a + size_b - overlap)
 
 
-def tile_pairs(rows: DataFrame, through_hubs: bool) -> DataFrame:
+def nearest_pairs(pairs: pa.Table, limit: int) -> pa.Table:
+    """The ``limit`` nearest partners b of each a; repeated pairs count once."""
+    if not len(pairs):
+        return pairs
+    a, b, distance = (pairs[c].to_numpy() for c in ("a", "b", "distance"))
+    order = np.lexsort((b, distance, a))
+    a, b = a[order], b[order]
+    new = np.concatenate(([True], (a[1:] != a[:-1]) | (b[1:] != b[:-1])))
+    a, order = a[new], order[new]
+    index = np.arange(len(a))
+    first = np.maximum.accumulate(np.where(np.concatenate(([True], a[1:] != a[:-1])), index, 0))
+    return pairs.take(pa.array(order[index - first < limit]))
+
+
+def tile_pairs(rows: DataFrame, partners: int | None = None) -> DataFrame:
     """Pairs that may link, from rows (token, set_key, size, signature,
     component), with the distance of their signatures.
 
-    With hubs, each set meets only the first few of its tile. Otherwise all
-    pairs of different components meet, sorted by size so that each set is
-    compared only with sets of similar size.
+    Without ``partners``, each set meets only the first few of its tile, the
+    hubs. Otherwise it meets all sets of other components, sorted by size so that
+    only sets of similar size are compared, and lists so many nearest ones.
     """
+    through_hubs = partners is None
+
     def run(batches):
         held = None
         for batch in batches:
@@ -208,8 +231,7 @@ def tile_pairs(rows: DataFrame, through_hubs: bool) -> DataFrame:
                 distance = np.bitwise_count(bits[i] ^ bits[j]).sum(axis=1, dtype=np.int64)
                 good = may_link(sizes[i], sizes[j], distance) & (owners[i] != owners[j])
                 i, j, distance = i[good], j[good], distance[good]
-                return pa.RecordBatch.from_arrays([pa.array(np.maximum(keys[i], keys[j])),
-                                                   pa.array(np.minimum(keys[i], keys[j])), pa.array(distance)],
+                return pa.RecordBatch.from_arrays([pa.array(keys[i]), pa.array(keys[j]), pa.array(distance)],
                                                   names=["a", "b", "distance"])
 
             index = np.arange(len(rows))
@@ -225,6 +247,7 @@ def tile_pairs(rows: DataFrame, through_hubs: bool) -> DataFrame:
                 before = np.maximum.accumulate(runs) - 1
                 own = index[fresh:]
                 other = own - 1
+                listed = pa.Table.from_batches([], PAIRS)
                 while len(own):
                     inside = other >= first[own]
                     own, other = own[inside], other[inside]
@@ -232,8 +255,12 @@ def tile_pairs(rows: DataFrame, through_hubs: bool) -> DataFrame:
                     near = (other >= first[own]) & (WHOLE * sizes[other] >= PART * sizes[own])
                     own, other = own[near], other[near]
                     for start in range(0, len(own), 100_000):
-                        yield passing(own[start:start + 100_000], other[start:start + 100_000])
+                        listed = pa.concat_tables([listed, pa.Table.from_batches([
+                            passing(own[start:start + 100_000], other[start:start + 100_000])])])
+                        if len(listed) > 1_000_000:
+                            listed = nearest_pairs(listed, partners)
                     other = other - 1
+                yield from nearest_pairs(listed, partners).combine_chunks().to_batches()
                 similar = (index >= first[-1]) & (WHOLE * sizes >= PART * sizes[-1])
                 held = rows.filter(pa.array(similar))
 
@@ -261,19 +288,19 @@ def within_bound(sets: DataFrame, pairs: DataFrame) -> DataFrame:
             .mapInArrow(run, "a long, b long"))
 
 
-def exact_links(docs: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs (a, b) of set keys that really link."""
-    spark = docs.sparkSession
-    path = fresh_folder(spark, "bounded-pairs")
-    within_bound(sets, pairs).write.parquet(path)
-    pairs = spark.read.schema("a long, b long").parquet(path)
-    ends = pairs.select(F.col("a").alias("set_key")).union(pairs.select("b")).distinct()
+def stored(frame: DataFrame, purpose: str) -> DataFrame:
+    """The frame, written to the shared work folder and read back."""
+    spark = frame.sparkSession
+    path = fresh_folder(spark, purpose)
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
+def set_members(docs: DataFrame, sets: DataFrame, keys: DataFrame) -> DataFrame:
+    """(set_key, members) for the given keys: the sorted shingles of each set."""
     # One document stands for all that have the same set.
-    wanted = (sets.join(ends, "set_key").groupBy("set_key").agg(F.min(F.struct("text_key", "doc_id")).alias("one"))
-              .select(F.col("one.text_key").alias("wanted_key"), F.col("one.doc_id").alias("wanted_id")))
-    path = fresh_folder(spark, "wanted-texts")
-    wanted.write.parquet(path)
-    wanted = spark.read.schema("wanted_key long, wanted_id long").parquet(path)
+    wanted = stored(sets.join(keys, "set_key").groupBy("set_key").agg(F.min(F.struct("text_key", "doc_id")).alias("one"))
+                    .select(F.col("one.text_key").alias("wanted_key"), F.col("one.doc_id").alias("wanted_id")), "wanted-texts")
 
     def members(batches):
         hasher = WordHasher()
@@ -285,10 +312,11 @@ def exact_links(docs: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFrame
 
     chosen = docs.join(wanted, (text_key() == F.col("wanted_key"))
                        & F.col("doc_id").cast("long").eqNullSafe(F.col("wanted_id")), "left_semi")
-    path = fresh_folder(spark, "compared-sets")
-    chosen.select(column_text().alias("text")).mapInArrow(members, "set_key long, members binary").write.parquet(path)
-    arrays = spark.read.schema("set_key long, members binary").parquet(path)
+    return stored(chosen.select(column_text().alias("text")).mapInArrow(members, MEMBER_SCHEMA), "compared-sets")
 
+
+def exact_links(pairs: DataFrame, arrays: DataFrame) -> DataFrame:
+    """The pairs (a, b) of set keys that really link."""
     def compare(batches):
         for batch in batches:
             a, b, left, right = (c.to_pylist() for c in batch.columns)
@@ -302,7 +330,34 @@ def exact_links(docs: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFrame
     left = arrays.select(F.col("set_key").alias("a"), F.col("members").alias("left"))
     right = arrays.select(F.col("set_key").alias("b"), F.col("members").alias("right"))
     return (pairs.select("a", "b").join(left, "a").join(right, "b").select("a", "b", "left", "right")
-            .mapInArrow(compare, "a long, b long").distinct())
+            .mapInArrow(compare, "a long, b long"))
+
+
+class PairTests:
+    """Compares pairs of sets exactly, each pair once, and reads the text of
+    each set once."""
+
+    def __init__(self, docs: DataFrame, sets: DataFrame):
+        self.docs, self.sets = docs, sets
+        self.tested = self.arrays = None
+
+    def links(self, pairs: DataFrame) -> DataFrame:
+        """The pairs (a, b) that link, without those tested before."""
+        pairs = pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+        if self.tested is not None:
+            pairs = pairs.join(self.tested, ["a", "b"], "left_anti")
+        pairs = stored(pairs, "new-pairs")
+        self.tested = pairs if self.tested is None else self.tested.unionByName(pairs)
+        close = stored(within_bound(self.sets, pairs), "bounded-pairs")
+        ends = close.select(F.col("a").alias("set_key")).union(close.select("b")).distinct()
+        if self.arrays is not None:
+            ends = ends.join(self.arrays.select("set_key"), "set_key", "left_anti")
+        ends = stored(ends, "new-sets")
+        if self.arrays is None:
+            self.arrays = set_members(self.docs, self.sets, ends)
+        elif not ends.isEmpty():
+            self.arrays = self.arrays.unionByName(set_members(self.docs, self.sets, ends))
+        return stored(exact_links(close, self.arrays), "links")
 
 
 def find_near_copies(docs: DataFrame) -> DataFrame:
@@ -312,13 +367,6 @@ def find_near_copies(docs: DataFrame) -> DataFrame:
     smallest doc_id among them. NULL texts and texts without words link with
     nothing. Repeated rows stay repeated; an empty table gives an empty result.
     """
-    spark = docs.sparkSession
-
-    def stored(frame: DataFrame, purpose: str) -> DataFrame:
-        path = fresh_folder(spark, purpose)
-        frame.write.parquet(path)
-        return spark.read.schema(frame.schema).parquet(path)
-
     every = stored(describe_sets(docs), "shingle-sets")
     classes = common_classes(every)
     rows = every.where("counters IS NULL")
@@ -327,15 +375,28 @@ def find_near_copies(docs: DataFrame) -> DataFrame:
     signed = sets.groupBy("set_key").agg(F.first("signature").alias("signature"))
     met = stored(met.join(signed, "set_key"), "signed-shingles")
 
-    to_hubs = tile_pairs(met.withColumn("component", F.col("set_key")), through_hubs=True)
+    tests = PairTests(docs, sets)
+    to_hubs = tile_pairs(met.withColumn("component", F.col("set_key")))
     nearest = to_hubs.groupBy("a").agg(F.min(F.struct("distance", "b")).alias("hub")).select("a", F.col("hub.b").alias("b"))
-    links = stored(exact_links(docs, sets, stored(nearest, "hub-pairs")), "hub-links")
-    joined = connected_components(links).withColumnRenamed("node", "set_key")
-
-    owned = met.join(joined, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
-    rest = stored(tile_pairs(owned, through_hubs=False).select("a", "b").distinct(), "other-pairs")
-    links = links.unionByName(exact_links(docs, sets, rest))
-    joined = connected_components(links).withColumnRenamed("node", "set_key")
+    joined = connected_components(tests.links(nearest))
+
+    partners, order = PARTNERS, Window.partitionBy("a").orderBy("distance", "b")
+    while True:
+        owned = (met.join(joined.withColumnRenamed("node", "set_key"), "set_key", "left")
+                 .withColumn("component", F.coalesce("component", "set_key")))
+        # One partner more than is tried tells whether any are left.
+        near = stored(tile_pairs(owned, partners + 1).withColumn("place", F.dense_rank().over(order))
+                      .where(F.col("place") <= partners + 1).distinct(), "near-pairs")
+        links = tests.links(near.where(F.col("place") <= partners))
+        if not links.isEmpty():
+            joined = connected_components(links.union(joined.select("node", "component")))
+        waiting = near.where(F.col("place") > partners).select(F.col("a").alias("set_key")).distinct()
+        if waiting.isEmpty():
+            break
+        met = stored(met.join(met.join(waiting, "set_key", "left_semi").select("token").distinct(), "token", "left_semi"),
+                     "waiting-shingles")
+        partners *= MORE
+    joined = joined.withColumnRenamed("node", "set_key")
 
     owned = rows.join(joined, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
     smallest = owned.groupBy("component").agg(F.min("doc_id").alias("smallest"))

@@ -3,6 +3,7 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
@@ -40,6 +41,32 @@ def test_near_copies_equal_brute_force(spark):
     assert found == brute_groups(texts)
 
 
+def test_large_group_of_partly_linked_copies_equals_brute_force(spark):
+    """A thousand changed copies of one text, of which only some pairs link."""
+    rng = random.Random(8)
+    base = [f"w{i}" for i in range(150)]
+    texts = []
+    for i in range(1000):
+        words = list(base)
+        for _ in range(rng.choice((2, 3, 4, 5))):
+            words[rng.randrange(len(words))] = f"new{rng.randrange(40)}"
+        texts.append(" ".join(words))
+    ids = {}
+    sets = [np.array(sorted(ids.setdefault(tuple(t.split()[j:j + 5]), len(ids)) for j in range(146))) for t in texts]
+    member = np.zeros((len(sets), len(ids)), dtype=np.float32)
+    for row, found in zip(member, sets):
+        row[found] = 1
+    both, sizes = member @ member.T, member.sum(axis=1)
+    linked = 100 * both >= 80 * (sizes[:, None] + sizes - both)
+    group, before = np.arange(len(sets)), None
+    while before is None or (group != before).any():
+        before, group = group, np.where(linked, group, len(sets)).min(axis=1)
+    assert 0.01 < linked.mean() < 0.9 and 10 < len(set(group)) < 900
+    docs = spark.createDataFrame([(i, t, None, None) for i, t in enumerate(texts)], SCHEMA)
+    found = {r["doc_id"]: r["component_id"] for r in near_copies.find_near_copies(docs).collect()}
+    assert found == dict(enumerate(group.tolist()))
+
+
 def test_exact_copies_keep_the_largest_id(spark):
     rows = [(1, "Ab", None, None), (9, "aB", None, None), (5, None, None, None), (6, "", None, None), (7, "Ä", None, None),
             (8, "ä", None, None), (9, "aB", None, None), (None, "ab", None, None)]
