@@ -3,6 +3,7 @@ addresses here are made up for the tests."""
 
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -74,6 +75,43 @@ def test_main_text_keeps_the_article_only():
     assert main_text.main_text("") == main_text.main_text("<nav>only a menu</nav>") == ""
 
 
+PROSE = "Words of a long paragraph that tells what happened, where and when. "
+ARTICLE = f"<h1>Title</h1><p>{PROSE * 3}</p><p>Short.</p><ul><li>One</li><li>Two</li></ul><p>{PROSE * 2}</p>"
+ARTICLE_TEXT = ["Title", (PROSE * 3).strip(), "Short.", "One", "Two", (PROSE * 2).strip()]
+
+
+@pytest.mark.parametrize("page", [
+    f"<body><form action=x><input name=a><select><option>Pick</select><label>Name</label><div>{ARTICLE}</div></form></body>",
+    f"<body><div class='content-sidebar-wrap'><div>{ARTICLE}</div><div class='sidebar'>{PROSE}</div></div></body>",
+    f"<body><div class='sidebar'>{ARTICLE}</div></body>",
+    f"<body><nav>{PROSE}</nav><div>{ARTICLE}</div><form><p>Sign up for our letters</p></form><div>&copy; 2020 A company of ours</div></body>",
+    f"<body>{ARTICLE}<h3>See also</h3><ul><li><a href=a>Another story</a></li><li><a href=b>More</a></li></ul><p>Copyright ours</p></body>",
+    f"<body><header><h1>Site</h1></header><article>{ARTICLE}</article></body>",
+    f"<body><div class='ad-slot'>{PROSE}</div><div id='cookie-banner'>{PROSE}</div><main>{ARTICLE}</main></body>",
+], ids=["form", "layout name", "all in a sidebar", "unmarked footer", "link list", "site header", "adverts"])
+def test_main_text_of_differently_built_pages(page):
+    assert main_text.main_text(page).split("\n") == ARTICLE_TEXT
+
+
+def test_main_text_keeps_what_stands_before_the_article():
+    page = f"<body><div><h1>Title</h1><p>Lead: {PROSE}</p><article><p>{PROSE * 3}</p><p>End.</p></article></div><footer>{PROSE}</footer>"
+    assert [line[:5] for line in main_text.main_text(page).split("\n")] == ["Title", "Lead:", "Words", "End."]
+
+
+def test_main_text_of_deep_markup_takes_linear_time():
+    start = time.process_time()
+    assert main_text.main_text("<div>a word " * 50_000).count("a word") == 50_000
+    assert time.process_time() - start < 20
+
+
+def test_main_text_of_odd_tables(spark):
+    rows = [(1, "u", None), (None, None, ""), (2, "u", "<p>Some text</p>"), (2, "u", "<p>Some text</p>")]
+    schema = "page_id long, url string, html string"
+    found = main_text.extract_main_text(spark.createDataFrame(rows, schema)).collect()
+    assert sorted(map(tuple, found), key=str) == sorted([(1, "u", "", 0), (None, None, "", 0)] + 2 * [(2, "u", "Some text", 9)], key=str)
+    assert main_text.extract_main_text(spark.createDataFrame([], schema)).count() == 0
+
+
 @pytest.mark.parametrize("url, expected", [
     (None, ("", "")), ("no address", ("", "")), ("HTTP://WWW.A.com?x=/b", ("www.a.com", "")),
     ("http://a.b/C/d#e?f", ("a.b", "/C/d")),
