@@ -65,6 +65,19 @@ def empty_as_null(x: Column) -> Column:
     return F.when(x == "", F.lit(None)).otherwise(x)
 
 
+def utc_date(ts) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
+
+
+def utc_stamp(ts) -> Column:
+    """``yyyyMMdd_HHmmss`` in UTC, whatever the session's time zone."""
+    second = F.pmod(F.unix_seconds(ts), F.lit(86400))
+    hours, minutes, seconds = (F.lpad(F.floor(part).cast("string"), 2, "0")
+                               for part in (second / 3600, second % 3600 / 60, second % 60))
+    return F.concat(F.date_format(utc_date(ts), "yyyyMMdd"), F.lit("_"), hours, minutes, seconds)
+
+
 def as_timestamp(value) -> Column:
     """A timestamp column from a Column, a datetime or an ISO string."""
     if isinstance(value, Column):

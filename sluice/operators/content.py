@@ -69,6 +69,27 @@ def column_names(header) -> F.Column:
         (name == "") | (F.array_position(header, name) <= i), F.concat(F.lit("_c"), i.cast("string"))).otherwise(name))
 
 
+def wrong_delimiter_files(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """CSV files that their feed's delimiter would read as a single column,
+    although another delimiter splits them.
+
+    Looks at the first line that is not empty, outside quotes. ``files`` are
+    claimed CSV files with a valid delimiter."""
+    text = strip_cr("line")
+    first = (lines.select("dir_path", "file_name", "line_no", text.alias("text")).where(F.col("text") != "")
+             .groupBy("dir_path", "file_name").agg(F.min(F.struct("line_no", "text")).alias("first")))
+    bare = F.regexp_replace("first.text", '"[^"]*("|$)', "")
+    # Sorted by count, then by the order of the delimiters.
+    counts = F.array(*[F.struct((F.length(bare) - F.length(F.replace(bare, F.lit(c)))).alias("n"), F.lit(-i).alias("place"),
+                                F.lit(c).alias("delimiter")) for i, c in enumerate((",", "|", "\t", ";"))])
+    own = F.length("bare") - F.length(F.replace("bare", "delimiter"))
+    return (files.join(first.select("dir_path", "file_name", bare.alias("bare"), F.array_max(counts).alias("likely")),
+                       ["dir_path", "file_name"])
+            .where((own == 0) & (F.col("likely.n") > 0))
+            .select("file_path", "config_id", "delimiter", F.col("likely.delimiter").alias("likely_delimiter"),
+                    (F.col("likely.n") + 1).cast("int").alias("n_columns")))
+
+
 def json_records(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Records of JSON files (non-blank lines) with their top-level keys when
     the line is one complete JSON object (NULL keys: corrupt record)."""

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.text import as_timestamp, strip_whitespace
+from ..functions.text import as_timestamp, strip_whitespace, utc_date
 from ..schemas import AUDIT_COLUMNS
 from . import registry as reg
 
@@ -130,7 +130,7 @@ def audit_duplicates(audit: DataFrame) -> DataFrame:
 
 def feed_health_daily(audit: DataFrame, registry: DataFrame) -> DataFrame:
     rows = mark_file_level(distinct_rows(audit), registry).withColumn(
-        "load_day", F.to_date("start_timestamp"))
+        "load_day", utc_date("start_timestamp"))
     st = F.col("status")
     fl = F.col("file_level")
     agg = rows.groupBy("config_id", "load_day").agg(

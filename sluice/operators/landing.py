@@ -9,11 +9,11 @@ directory never lands in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.glob import glob_regex
-from ..functions.text import as_timestamp, clean_dir, is_blank, strip_whitespace
+from ..functions.text import as_timestamp, clean_dir, is_blank, strip_whitespace, utc_date
 from . import registry as reg
 
 
@@ -140,20 +140,42 @@ def skip_processed(claimed: DataFrame, audit: DataFrame) -> DataFrame:
             .drop("_done"))
 
 
+def name_date(file_name) -> F.Column:
+    """The business date in a file's name: the first run of exactly eight
+    digits, read as yyyyMMdd. NULL without one."""
+    digits = F.regexp_extract(file_name, "(?<![0-9])([0-9]{8})(?![0-9])", 1)
+    return F.try_to_date(F.nullif(digits, F.lit("")), "yyyyMMdd")
+
+
 def late_file_arrivals(entries: DataFrame, min_days: int = 2) -> DataFrame:
     """Files that arrived more than ``min_days`` after the business date in
-    their name (the first run of exactly eight digits, read as yyyyMMdd)."""
+    their name."""
     files = listed_files(entries)
     dated = files.select(
         "file_path",
-        F.expr("try_to_date(nullif(regexp_extract(file_name, '(?<![0-9])([0-9]{8})(?![0-9])', 1), ''), 'yyyyMMdd')")
-        .alias("name_date"),
-        F.to_date("modified_at").alias("arrived"))
+        name_date("file_name").alias("name_date"),
+        utc_date("modified_at").alias("arrived"))
     return (dated.where(F.col("name_date").isNotNull())
             .withColumn("days_late", F.datediff("arrived", "name_date"))
             .where(F.col("days_late") > min_days))
 
 
+def missing_delivery_dates(registry: DataFrame, claimed: DataFrame, audit: DataFrame) -> DataFrame:
+    """Per active feed, the stretches of business dates between its first and
+    last delivery for which no file ever came.
+
+    Deliveries are the files a feed claims now and those it loaded before.
+    Only distinct dates are sorted, so a feed with many files is no burden."""
+    loaded = audit.where(F.col("status") == "SUCCESS").select("config_id", F.col("source_file").alias("file_name"))
+    dates = (claimed.select("config_id", "file_name").unionByName(loaded)
+             .select("config_id", name_date("file_name").alias("day")).where(F.col("day").isNotNull()).distinct()
+             .join(reg.active_feeds(registry).select("config_id").distinct(), "config_id", "left_semi"))
+    following = F.lead("day").over(Window.partitionBy("config_id").orderBy("day"))
+    return (dates.withColumn("following", following).withColumn("n_days", F.datediff("following", "day") - 1)
+            .where(F.col("n_days") > 0)
+            .select("config_id", F.date_add("day", 1).alias("gap_start"), F.date_sub("following", 1).alias("gap_end"), "n_days"))
+
+
 def landing_backlog(decided: DataFrame, as_of) -> DataFrame:
     """Per feed: files waiting to load, their bytes, the oldest and its wait."""
     waiting = decided.where(F.col("action") == "LOAD")

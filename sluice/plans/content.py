@@ -112,6 +112,12 @@ def scan_parquet(spark: SparkSession, folder: str) -> DataFrame:
         "file_path", *cols)
 
 
+def wrong_delimiter_files(spark: SparkSession, folder: str) -> DataFrame:
+    """CSV files that the configured delimiter would read as one column."""
+    t = read_tables(spark, folder)
+    return ct.wrong_delimiter_files(valid_csv(claimed_with_feed(t)), t.lines)
+
+
 def header_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct header per CSV feed, how many files carry it, the first."""
     t = read_tables(spark, folder)
@@ -213,3 +219,22 @@ FROM facts
 WHERE readable AND records = 0 AND NOT EXISTS (
   SELECT 1 FROM audit_history a WHERE a.status = 'SUCCESS' AND a.config_id = facts.config_id
   AND a.source_path = facts.file_path)"""
+
+WRONG_DELIMITER_FILES_SQL = f"""WITH {_USABLE_FEEDS},
+csv AS (
+  SELECT config_id, CASE upper(trim(delimiter_name, {_WS}))
+           WHEN 'COMMA' THEN ',' WHEN 'PIPE' THEN '|' WHEN 'TAB' THEN chr(9) WHEN 'SEMICOLON' THEN ';'
+           ELSE CASE WHEN delimiter_name IN (',', '|', chr(9), ';') THEN delimiter_name END END AS delimiter
+  FROM ingestion_config WHERE upper(trim(file_format, {_WS})) = 'CSV'),
+filled AS (
+  SELECT dir_path || '/' || file_name AS file_path, line_no, regexp_replace(line, '\\r$', '') AS line FROM landed_lines),
+firsts AS (SELECT file_path, min(struct_pack(line_no, line)).line AS line FROM filled WHERE line <> '' GROUP BY file_path),
+bare AS (SELECT file_path, regexp_replace(line, '"[^"]*("|$)', '', 'g') AS line FROM firsts),
+counted AS (
+  SELECT file_path, d, place, len(line) - len(replace(line, d, '')) AS n
+  FROM bare, (VALUES (',', 1), ('|', 2), (chr(9), 3), (';', 4)) v(d, place))
+SELECT file_path, config_id, delimiter, o.d AS likely_delimiter, CAST(o.n + 1 AS INTEGER) AS n_columns
+FROM claimed JOIN csv USING (config_id) JOIN counted o USING (file_path)
+WHERE o.n > 0
+  AND (SELECT n FROM counted c WHERE c.file_path = o.file_path AND c.d = delimiter) = 0
+  AND NOT EXISTS (SELECT 1 FROM counted b WHERE b.file_path = o.file_path AND (b.n > o.n OR b.n = o.n AND b.place < o.place))"""

@@ -72,6 +72,12 @@ def late_file_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     return land.late_file_arrivals(t.entries).select("file_path", "name_date", "arrived", "days_late")
 
 
+def missing_delivery_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Gaps in each feed's deliveries, by the dates in its file names."""
+    t = read_tables(spark, folder)
+    return land.missing_delivery_dates(t.registry, land.assign_files_to_feeds(t.registry, t.dirs, t.entries), t.audit)
+
+
 def landing_backlog(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     """Per feed, what waits to be loaded as of the listing time."""
     t = read_tables(spark, folder)
@@ -163,3 +169,20 @@ d AS (
 SELECT file_path, name_date, arrived, CAST(arrived - name_date AS INTEGER) AS days_late
 FROM d WHERE name_date IS NOT NULL AND arrived - name_date > 2
 """
+
+MISSING_DELIVERY_DATES_SQL = f"""WITH {_USABLE_FEEDS},
+names AS (
+  SELECT config_id, file_name FROM claimed
+  UNION SELECT config_id, source_file FROM audit_history WHERE status = 'SUCCESS'),
+days AS (
+  SELECT DISTINCT config_id, CAST(try_strptime(nullif(regexp_extract(
+           file_name, '(^|[^0-9])([0-9]{{8}})([^0-9]|$)', 2), ''), '%Y%m%d') AS DATE) AS day
+  FROM names WHERE config_id IN (SELECT config_id FROM ingestion_config WHERE active_flag)),
+spans AS (SELECT config_id, min(day) AS first_day, max(day) AS last_day FROM days WHERE day IS NOT NULL GROUP BY config_id),
+calendar AS (
+  SELECT config_id, CAST(unnest(generate_series(first_day, last_day, INTERVAL 1 DAY)) AS DATE) AS day FROM spans),
+missing AS (
+  SELECT config_id, day, day - CAST(row_number() OVER (PARTITION BY config_id ORDER BY day) AS INTEGER) AS stretch
+  FROM (SELECT * FROM calendar EXCEPT SELECT * FROM days))
+SELECT config_id, min(day) AS gap_start, max(day) AS gap_end, CAST(count(*) AS INTEGER) AS n_days
+FROM missing GROUP BY config_id, stretch"""
