@@ -27,7 +27,7 @@ from ..operators import registry as reg
 from ..schemas import AUDIT_COLUMNS, LINEAGE_COLUMNS
 from ..session import fresh_folder, materialize
 from ..sources.landing_area import read_landing_area
-from ..sources.storage import perform_moves
+from ..sources.move_journal import move_files
 from ..sources.tables import LoaderTables, read_tables
 from ..sources.warehouse import RowsMissing, Warehouse
 from .content import claimed_with_feed, decided_with_feed, default_run_id
@@ -393,14 +393,15 @@ def move_processed(t: LoaderTables, audit: DataFrame, now) -> DataFrame:
     """Move a run's loaded files to their feeds' archive folders and its failed
     ones to the error folders: file_path, destination, moved, error.
 
-    Destinations are stored before any file moves, so a task that runs again
-    finds its files moved already and moves nothing twice."""
+    What goes where is stored before any file moves, so a task that runs again
+    knows the files that it moved already."""
     files = (audit.join(t.registry.select("config_id", "archive_path", "error_path"), "config_id")
              .join(t.entries.select(F.col("entry_path").alias("source_path")).distinct(), "source_path", "left_semi")
              .where(F.col("status").isin("SUCCESS", "FAILED"))
              .select(F.col("source_path").alias("file_path"), F.col("source_file").alias("file_name"),
                      F.when(F.col("status") == "SUCCESS", F.col("archive_path")).otherwise(F.col("error_path")).alias("folder")))
-    return materialize(perform_moves(materialize(ld.plan_moves(files, "folder", now))))
+    return move_files(ld.plan_moves(files, "folder", now)).select(
+        "file_path", "destination", (F.col("result") == "MOVED").alias("moved"), "error")
 
 
 def ingest_landing_area(spark: SparkSession, registry: DataFrame, warehouse_root: str, run_id: str | None = None,
