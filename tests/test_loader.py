@@ -138,6 +138,25 @@ def small_landing(spark, tables, feeds, files):
                    entries=spark.createDataFrame(entries, LISTING_SCHEMA), lines=spark.createDataFrame(lines, LINES_SCHEMA))
 
 
+def jobs_of_run(spark, tables, n_feeds):
+    """Load one small file for each of some feeds; returns how many Spark jobs that took."""
+    feeds = [feed(i, f"F{i}", f"f{i}_*.csv", "CSV", "COMMA", True, f"{L}/many", f"t{i}", "APPEND") for i in range(1, n_feeds + 1)]
+    names = [f"f{i}_1.csv" for i in range(1, n_feeds + 1)]
+    t = replace(tables, registry=spark.createDataFrame(feeds, REGISTRY_SCHEMA), dirs=spark.createDataFrame([(f"{L}/many", True, NOW)], LISTED_DIRS_SCHEMA),
+                entries=spark.createDataFrame([(f"{L}/many/{n}", f"{L}/many", n, False, 9, T0) for n in names], LISTING_SCHEMA),
+                lines=spark.createDataFrame([(f"{L}/many", n, i + 1, x) for n in names for i, x in enumerate(("a,b", "1,2"))], LINES_SCHEMA))
+    last_job = lambda: max(spark.sparkContext.statusTracker().getJobIdsForGroup(None), default=0)
+    p, wh = plan_run(t, "many", NOW), Warehouse(spark, tempfile.mkdtemp(prefix="sluice-wh-", dir="/tmp"))
+    before = last_job()
+    assert execute_run(spark, t, p, wh).where("records_written = 1").count() == n_feeds
+    return last_job() - before
+
+
+def test_content_is_read_once_for_all_feeds(spark, tables):
+    few, many = jobs_of_run(spark, tables, 2), jobs_of_run(spark, tables, 8)
+    assert many - few <= 2 * 6  # a feed adds its write, not more scans of the files
+
+
 def test_second_run_loads_nothing_and_failures_stay_apart(spark, tables):
     feeds = [feed(1, "A", "a*.csv", "CSV", "PIPE", True, f"{L}/a", "odd_names", "APPEND"),
              feed(2, "B", "b*.csv", "CSV", "PIPE", True, f"{L}/b", "mixed", "OVERWRITE"),
