@@ -11,6 +11,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
+from sluice.operators.content import filled_fields
 from sluice.plans.loading import RUN_COLUMNS, execute_run, plan_run, undo_report, with_ledger
 from sluice.schemas import (AUDIT_SCHEMA, LINES_SCHEMA, LISTED_DIRS_SCHEMA, LISTING_SCHEMA,
                             REGISTRY_SCHEMA)
@@ -301,3 +302,11 @@ def test_an_undone_run_loads_again(spark, tables):
     again = by_path(execute_run(spark, t, plan_run(t, "run-3", NOW), wh))
     assert {p[-6:]: r["status"] for p, r in again.items()} == {"a1.csv": "SUCCESS", "a2.csv": "SKIPPED"}
     assert sorted(r["k"] for r in wh.read("lake.raw.undone").collect()) == ["1", "2", "3"]
+
+
+def test_values_are_counted_per_file_and_place(spark):
+    files = spark.createDataFrame([("/d", "a.csv", "/d/a.csv", ",", True), ("/d", "b.csv", "/d/b.csv", "|", False)],
+                                  "dir_path string, file_name string, file_path string, delimiter string, has_header boolean")
+    text = {"a.csv": ["x,y", "1,", "2,3", ""], "b.csv": ['"p|q"|', "r"]}
+    lines = spark.createDataFrame([("/d", n, i + 1, x) for n, found in text.items() for i, x in enumerate(found)], LINES_SCHEMA)
+    assert sorted(map(tuple, filled_fields(files, lines).collect())) == [("/d/a.csv", 1, 2), ("/d/a.csv", 2, 1), ("/d/b.csv", 1, 2)]
