@@ -20,7 +20,7 @@ def first_arrivals(readings: DataFrame) -> DataFrame:
                        F.col("file_path").alias("p"), F.col("kwh").isNull().alias("kn"),
                        F.col("kwh").alias("k"))
     return rows.groupBy("meter_id", "read_at").agg(
-        F.min_by(F.struct("kwh", "file_path"), arrival).alias("_first"),
+        F.min(arrival).alias("_first"),
         F.count(F.lit(1)).alias("n_copies"))
 
 
@@ -29,8 +29,8 @@ def stream_meter_dedupe(spark: SparkSession, readings_stream: DataFrame, checkpo
     """Drain a stream of readings (with ``arrived_at`` per row) and return
     one row per distinct meter and time."""
     agg = first_arrivals(readings_stream).select(
-        "meter_id", "read_at", F.col("_first.kwh").alias("kwh"),
-        F.col("_first.file_path").alias("file_path"), "n_copies")
+        "meter_id", "read_at", F.col("_first.k").alias("kwh"),
+        F.col("_first.p").alias("file_path"), "n_copies")
     run_until_drained(agg.writeStream.outputMode("update")
                       .option("checkpointLocation", checkpoint)
                       .foreachBatch(batch_writer(sink)))
