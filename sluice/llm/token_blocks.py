@@ -20,7 +20,7 @@ from pyspark.sql.window import Window
 from tokenizers import Tokenizer
 
 from sluice.llm.batches import column_text
-from sluice.llm.pieces import ChunkMemo, pack_ids
+from sluice.llm.pieces import ChunkMemo, WordTable, pack_ids
 from sluice.session import fresh_folder
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -31,8 +31,8 @@ COUNTS = np.array([1, 60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
 WIDTHS = np.array([0, 1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60])
 # Each stored row holds about this many ids of whole documents.
 ROW_IDS = 1 << 20
-# Words that are encoded in one call, and texts whose new words are looked up together.
-TOGETHER, LEARNED_TOGETHER = 2000, 500
+# Words that are encoded in one call.
+TOGETHER = 2000
 _ENCODERS: dict[int, "WordEncoder"] = {}
 FILE_SCHEMA = ("part int, row int, doc_ids array<long>, lengths array<long>, n_values long, block_words array<int>, "
                "words binary")
@@ -46,13 +46,23 @@ def pack(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     if not n:
         return np.zeros(0, np.uint64), np.zeros(0, np.int32)
     index = np.arange(n)
-    left = np.minimum((index // BLOCK + 1) * BLOCK, n) - index
+    left = (np.minimum((index // BLOCK + 1) * BLOCK, n) - index).astype(np.int16)
+    # The first selector wide enough for each value; 15 if none is.
+    needed, highest = np.ones(n + COUNTS[1], dtype=np.uint8), values.max()
+    for width in WIDTHS[1:]:
+        if highest >> np.uint64(width):
+            needed[:n] += values >> np.uint64(width) > 0
+    # What the next 1, 2, 4, ... values need; any number of values is covered by two of these.
+    spans = [needed]
+    while 2 << len(spans) - 1 <= COUNTS[1]:
+        half = 1 << len(spans) - 1
+        spans.append(np.maximum(spans[-1][:-half], spans[-1][half:]))
     # The densest selector at each place whose ids all fit and stay in the block.
     selector = np.zeros(n, dtype=np.int8)
     for s in range(len(COUNTS) - 1, 0, -1):
-        wide = np.where(values >> np.uint64(WIDTHS[s]) > 0, index, n)
-        next_wide = np.minimum.accumulate(wide[::-1])[::-1]
-        selector[(next_wide - index >= COUNTS[s]) & (left >= COUNTS[s])] = s
+        k = int(COUNTS[s]).bit_length() - 1
+        rest = COUNTS[s] - (1 << k)
+        selector[(spans[k][:n] <= s) & (spans[k][rest:rest + n] <= s) & (left >= COUNTS[s])] = s
     # Walk all blocks at once, one word a step.
     at = np.arange(blocks) * BLOCK
     ends = np.minimum(at + BLOCK, n)
@@ -104,12 +114,12 @@ def unpack(words: np.ndarray, block_words: np.ndarray, n: int) -> np.ndarray:
 
 
 class WordEncoder:
-    """The tokenizer and a memo of the words that it has encoded."""
+    """The tokenizer and a table of the words that it has encoded."""
 
     def __init__(self, vocabulary: str):
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.encode_special_tokens = True
-        self.memo = ChunkMemo(lambda text: pack_ids(self.ids(text)))
+        self.encode_texts = WordTable(ChunkMemo(lambda text: pack_ids(self.ids(text))), self.encode_many).encode_texts
         words = self.tokenizer.get_vocab(with_added_tokens=True)
         self.begins_with_space = np.zeros(max(words.values(), default=0) + 1, dtype=bool)
         self.begins_with_space[[i for word, i in words.items() if word.startswith("\u0120")]] = True
@@ -117,23 +127,19 @@ class WordEncoder:
     def ids(self, text: str) -> list[int]:
         return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
-    def encode_many(self, chunks: list[str]) -> Iterator[bytes]:
-        """Packed ids of each chunk behind a space. Chunks are encoded as one text, which
-        is cut again at the tokens that begin with a space."""
-        for start in range(0, len(chunks), TOGETHER):
-            group = chunks[start:start + TOGETHER]
-            ids = np.array(self.ids(" " + " ".join(group)), dtype=np.int32)
+    def encode_many(self, words: list[str]) -> list[bytes]:
+        """Packed ids of each word. Words behind a space are encoded as one text, which is
+        cut again at the tokens that begin with a space."""
+        joined = [w for w in words if w.rfind(" ") == 0 and not w[-1].isspace()]
+        found = {}
+        for start in range(0, len(joined), TOGETHER):
+            group = joined[start:start + TOGETHER]
+            ids = np.array(self.ids("".join(group)), dtype=np.int32)
             cuts = np.flatnonzero(self.begins_with_space[ids])
             if len(cuts) == len(group):
-                yield from (part.tobytes() for part in np.split(ids, cuts[1:]))
-            else:
-                yield from (pack_ids(self.ids(" " + chunk)) for chunk in group)
-
-    def encode_texts(self, texts: list[str]) -> Iterator[np.ndarray]:
-        for start in range(0, len(texts), LEARNED_TOGETHER):
-            group = texts[start:start + LEARNED_TOGETHER]
-            self.memo.learn(group, self.encode_many)
-            yield from map(self.memo.encode_text, group)
+                packed, ends = ids.tobytes(), [*(cuts[1:] * 4).tolist(), len(ids) * 4]
+                found.update(zip(group, (packed[a:b] for a, b in zip([0, *ends], ends))))
+        return [found[w] if w in found else pack_ids(self.ids(w)) for w in words]
 
 
 def _encoder(vocabulary: str) -> WordEncoder:

@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from sluice.llm import benchmark_leaks, byte_bpe, language_id, license_scan, main_text, personal_data, token_blocks, url_filter
-from sluice.llm.pieces import SPLIT_PATTERN, ChunkMemo
+from sluice.llm.pieces import SPLIT_PATTERN, ChunkMemo, WordTable
 
 
 @pytest.fixture(scope="module")
@@ -32,6 +32,32 @@ def test_bpe_equals_the_reference_library(bpe):
         assert b"".join(bpe.token[i] for i in ids).decode() == text
 
 
+def random_texts(n: int) -> list[str]:
+    rng = random.Random(4)
+    texts = ["", " ", "a" * 5000, "it's  two\n\n spaces ", "x\u3000  y\u2009 z\x85\n", "", "\nno 'start' it's,'s", "end \xa0"]
+    return texts + ["".join(rng.choice("ab é\n\t\r\x0b .,1'sß漢🙂\x85\xa0\u2003\u3000\x1c\x00thing…٣\u0301") for _ in range(rng.randint(0, 60)))
+                    for _ in range(n)]
+
+
+def test_token_files_hold_the_ids_of_the_tokenizer():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], token_blocks.TOKENIZER_FILE), encoding="utf-8") as f:
+        encoder = token_blocks.WordEncoder(f.read())
+    texts = random_texts(20_000)
+    assert [ids.tolist() for ids in encoder.encode_texts(texts)] == [encoder.ids(t) for t in texts]
+
+
+def test_a_word_is_encoded_once_whatever_marks_stand_around_it(bpe, monkeypatch):
+    encoded = []
+    table = WordTable(bpe.chunks, lambda words: [encoded.append(w) or bpe.encode(w) for w in words])
+    text = " ".join(f" {word}{mark}" for word in ("one", "two", "three") for mark in ("", ".", ",", "!", ")\n", "?"))
+    for _ in range(3):
+        assert [ids.tolist() for ids in table.encode_texts([text])] == [bpe.chunks.encode_text(text).tolist()]
+    assert len(encoded) == len(set(encoded)) < 18
+    # A full table begins anew.
+    monkeypatch.setattr("sluice.llm.pieces.TABLE_WORDS", table.n)
+    assert [ids.tolist() for ids in table.encode_texts([text])] == [bpe.chunks.encode_text(text).tolist()]
+
+
 @settings(max_examples=60, deadline=None)
 @given(st.lists(st.one_of(st.integers(0, 3), st.integers(0, 60_000), st.integers(0, 2**64 - 1)), max_size=3000))
 def test_token_blocks_round_trip(values):
