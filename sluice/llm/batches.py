@@ -34,6 +34,13 @@ def map_columns(df: DataFrame, columns: list[str], schema: str,
     return picked.mapInArrow(run, out_schema)
 
 
+def in_parts(batches: Iterable[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The batches in parts of a few rows, so that little is held as Python objects at a time."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def to_arrow(schema: StructType) -> pa.Schema:
     """The Arrow form of a Spark schema."""
     from pyspark.sql.pandas.types import to_arrow_schema

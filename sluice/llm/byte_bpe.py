@@ -19,8 +19,8 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm.batches import column_text, map_columns
-from sluice.llm.pieces import MEMO_LENGTH, SPLIT_PATTERN, ChunkMemo, RecentMemo, list_array, pack_ids
+from sluice.llm.batches import column_text, in_parts
+from sluice.llm.pieces import MEMO_LENGTH, SPLIT_PATTERN, ChunkMemo, RecentMemo, WordTable, list_array, pack_ids
 
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 # The memo of token pairs holds up to twice as many, about 50 MB.
@@ -50,6 +50,7 @@ class ByteBpe:
         self.chunks, self.pieces = ChunkMemo(self.encode), RecentMemo(MEMO_PIECES)
         self.pairs = RecentMemo(MEMO_PAIRS)
         self.prefixes: dict[int, int] = {}
+        self.encode_texts = WordTable(self.chunks, lambda words: map(self.encode, words)).encode_texts
 
     def merge(self, data: bytes) -> list[int]:
         """Ids by repeated merging of the lowest-ranked pair (short input)."""
@@ -154,12 +155,15 @@ def encode_texts(docs: DataFrame, ranks_file: str) -> DataFrame:
     with open(ranks_file, "rb") as f:
         vocabulary = docs.sparkSession.sparkContext.broadcast(f.read())
 
-    def make():
-        encode_text = _encoder(vocabulary.value).chunks.encode_text
-        return lambda ids, texts: (ids, list_array([encode_text(t) for t in texts], pa.int32()))
+    def run(batches):
+        encode = _encoder(vocabulary.value).encode_texts
+        for batch in in_parts(batches):
+            doc_ids, texts = batch.columns
+            yield pa.RecordBatch.from_arrays([doc_ids, list_array(list(encode(texts.to_pylist())), pa.int32())],
+                                             names=["doc_id", "ids"])
 
-    return map_columns(docs.select("doc_id", column_text().alias("text")), ["doc_id", "text"],
-                       "doc_id long, ids array<int>", make)
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), column_text().alias("text"))
+    return texts.mapInArrow(run, "doc_id long, ids array<int>")
 
 
 def decode_ids(encoded: DataFrame, ranks_file: str) -> DataFrame:
@@ -173,10 +177,11 @@ def decode_ids(encoded: DataFrame, ranks_file: str) -> DataFrame:
         tokens = [b""] * (max(ranks.values(), default=-1) + 1)
         for token, rank in ranks.items():
             tokens[rank] = token
-        for batch in batches:
+        for batch in in_parts(batches):
             doc_ids, ids = batch.columns
-            values, offsets = ids.values.to_numpy().tolist(), ids.offsets.to_numpy()
-            decoded = [b"".join([tokens[i] for i in values[a:b]]) for a, b in zip(offsets, offsets[1:])]
+            values, offsets = ids.values.to_numpy(), ids.offsets.to_numpy()
+            # Only one text's ids at a time become Python numbers, which take ten times the room.
+            decoded = [b"".join([tokens[i] for i in values[a:b].tolist()]) for a, b in zip(offsets, offsets[1:])]
             yield pa.RecordBatch.from_arrays([doc_ids, ids, pa.array(decoded, type=pa.binary())],
                                              names=["doc_id", "ids", "decoded"])
 

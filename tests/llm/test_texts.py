@@ -39,6 +39,12 @@ def random_texts(n: int) -> list[str]:
                     for _ in range(n)]
 
 
+def test_texts_encoded_together_equal_the_reference_library(bpe):
+    library = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=bpe.ranks, special_tokens={})
+    texts = random_texts(20_000) + ["long text's, " * 100_000]
+    assert [ids.tolist() for ids in bpe.encode_texts(texts)] == [library.encode_ordinary(t) for t in texts]
+
+
 def test_token_files_hold_the_ids_of_the_tokenizer():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], token_blocks.TOKENIZER_FILE), encoding="utf-8") as f:
         encoder = token_blocks.WordEncoder(f.read())
