@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+from sluice.llm import phrases
 from sluice.llm.phrases import collocations
 
 SCHEMA = "doc_id long, text string, lang string, code string"
@@ -43,3 +44,19 @@ def test_collocations_equal_brute_force(spark):
     for top in (2000, 7):
         assert sorted(map(tuple, collocations(docs, top).collect())) == sorted(brute_collocations(rows, top))
     assert collocations(docs.limit(0)).isEmpty()
+
+
+def test_tasks_do_not_each_spell_all_phrases(spark, monkeypatch):
+    rng, sizes, stored = random.Random(3), [], phrases.stored
+
+    def counted(frame, purpose):
+        table = stored(frame, purpose)
+        sizes.append(table.count())
+        return table
+
+    monkeypatch.setattr(phrases, "stored", counted)
+    text = " ".join(rng.choice("abcdefghij") for _ in range(400))
+    docs = spark.createDataFrame([(i, text, "en", "x") for i in range(120)], SCHEMA).repartition(6)
+    collocations(docs)
+    words = text.split()
+    assert max(sizes) <= len({tuple(words[i:i + n]) for n in range(2, 6) for i in range(401 - n)})
